@@ -24,7 +24,7 @@ from terrapipe.operators import quality as dq
 from terrapipe.operators.quality import composite_key, null_counts, repeated_values
 from terrapipe.schemas import WEATHER_ROWS
 from terrapipe.session import apply_session_defaults, new_run_folder
-from terrapipe.sources.tables import materialize_table, materialize_view, scan_table
+from terrapipe.sources.tables import materialize_table, materialize_view, scan_table, spread
 
 SILVER_KEYS = ["date", "location_key"]
 # Ranking of bronze rows within a key: latest load first, then the greatest
@@ -41,7 +41,7 @@ def cast_weather(bronze: DataFrame) -> DataFrame:
 
 def silver_weather(bronze: DataFrame) -> DataFrame:
     """Latest whole row per (date, location_key) of strictly typed bronze weather."""
-    return latest_per_key(cast_weather(bronze), SILVER_KEYS, SILVER_ORDER)
+    return latest_per_key(spread(cast_weather(bronze), SILVER_KEYS), SILVER_KEYS, SILVER_ORDER)
 
 
 def fct_weather_daily(silver: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from terrapipe.plans.marts import _bronze, fct_weather_daily, silver_weather
 from terrapipe.schemas import PRICE_COLUMNS, STATE_COLUMNS
 from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.bronze import init_bronze, read_bronze, upsert_bronze
-from terrapipe.sources.tables import overwrite_staging, scan_path, scan_table
+from terrapipe.sources.tables import overwrite_staging, scan_path, scan_table, spread
 
 # Workbook links: a double-quoted href whose value names a weekly summary
 # workbook, matched without regard to case.
@@ -104,7 +104,7 @@ def page_links(pages: DataFrame, base: str = BASE_URL, max_links: int = MAX_LINK
     absolute = F.transform(
         found, lambda v: F.when(v.startswith("http"), v).otherwise(F.concat(F.lit(base), v))
     )
-    links = pages.select(
+    links = spread(pages.select("page_id", "entity", "html")).select(
         "page_id", "entity", F.posexplode(F.array_distinct(absolute)).alias("pos", "url")
     ).where(F.col("pos") < max_links)
     named = F.col("url").rlike(WEEK_NAME)

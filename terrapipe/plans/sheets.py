@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from terrapipe.functions.formats import plain_decimal, sheet_date
 from terrapipe.functions.text import clean_label, normalize_cells as normalize_cell_array
 from terrapipe.session import apply_session_defaults
-from terrapipe.sources.tables import scan_table
+from terrapipe.sources.tables import scan_table, spread
 
 MAX_SHEETS = 8
 HEADER_SEARCH_ROWS = 120
@@ -62,7 +62,7 @@ def header_area(cells: DataFrame) -> DataFrame:
 
 def normalized_header_rows(cells: DataFrame) -> DataFrame:
     """Header-area rows with their cells normalised (NULL cells stay NULL)."""
-    return header_area(cells).select(
+    return spread(header_area(cells)).select(
         "file", "sheet_idx", "row_idx", normalize_cell_array(F.col("cells")).alias("norm")
     )
 

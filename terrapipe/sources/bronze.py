@@ -30,8 +30,11 @@ def _month(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> None:
+    # Rebalance on the month: adaptive execution gathers each month into few
+    # files and still splits a month that holds a large share of the rows.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)

@@ -73,3 +73,22 @@ def require_non_empty(df: DataFrame, message: str) -> None:
 def with_month(df: DataFrame, date_col: str = "date", name: str = "month") -> DataFrame:
     """Add the first day of the month of ``date_col``, the partition column of bronze tables."""
     return df.withColumn(name, F.trunc(F.col(date_col), "month"))
+
+
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Repartition ``df`` only when it has fewer partitions than the session can run at once.
+
+    A small table in one Parquet row group scans as a single task, which
+    leaves CPU-heavy row work (JSON parsing, regexes, Python UDFs) on one
+    core.  With ``keys`` the rows are hash-partitioned on them, so a following
+    window or aggregation on the same keys needs no further exchange.  Large
+    inputs already have many partitions and are returned unchanged.
+    """
+    spark = df.sparkSession
+    if keys:
+        target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

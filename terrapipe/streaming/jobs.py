@@ -31,7 +31,7 @@ from terrapipe.operators.dedupe import latest_per_key
 from terrapipe.plans import prices as P
 from terrapipe.plans import sheets
 from terrapipe.plans.marts import SILVER_KEYS, SILVER_ORDER, cast_weather
-from terrapipe.plans.weather import WEATHER_KEYS, applied_run_rows, run_status
+from terrapipe.plans.weather import WEATHER_KEYS, applied_run_rows, checked_responses, status_of
 from terrapipe.schemas import LISTING_PAGES, PRICE_COLUMNS, TABLES, WEATHER_COLUMNS, WEATHER_ROWS
 from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.bronze import init_bronze, read_bronze
@@ -86,7 +86,7 @@ def _touched_part(spark: SparkSession, path: str, schema: T.StructType, batch_mo
 
 
 def _replace_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 
 
@@ -140,10 +140,10 @@ def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: s
     values = [c for c in WEATHER_COLUMNS if c not in WEATHER_KEYS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        status = run_status(batch).persist()
+        checked = checked_responses(batch).persist()
+        status = status_of(checked).persist()
         status.where(~F.col("applied")).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
-        rows = applied_run_rows(batch, status).withColumnRenamed("run_id", "_run_id")
+        rows = applied_run_rows(batch, status, checked).withColumnRenamed("run_id", "_run_id")
         keyed = (
             rows.where(F.col("location_key").isNotNull())
             .groupBy(*WEATHER_KEYS)
@@ -167,7 +167,7 @@ def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: s
         ])
         out = _with_month(merged).unionByName(cur_null).unionByName(new.where(F.col("location_key").isNull()))
         _replace_months(out, bronze_path)
-        for df in (new, status, batch):
+        for df in (new, status, checked):
             df.unpersist()
 
     return apply
