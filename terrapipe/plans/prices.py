@@ -150,24 +150,55 @@ def pick_files(candidates: DataFrame, weekly: DataFrame) -> DataFrame:
 
 
 class FeedRun:
-    """The derived tables of one load run over all feeds, built lazily from the inputs."""
+    """The derived tables of one load run over all feeds, built lazily from the inputs.
+
+    ``links`` (the page links of the latest pages, without eligibility) and
+    ``weekly`` (weekly prices per workbook) may be passed in when another run
+    over the same pages already computed them; neither depends on the state.
+    """
 
     def __init__(self, pages, state, cells, as_of=AS_OF, ingested_at=INGESTED_AT,
-                 lookback_weeks=LOOKBACK_WEEKS, base=BASE_URL, weekly=None):
+                 lookback_weeks=LOOKBACK_WEEKS, base=BASE_URL, weekly=None, links=None):
         self.pages = pages
+        self.as_of, self.ingested_at = as_of, ingested_at
+        self.source_cells = cells
         self.cutoffs = load_cutoffs(pages, state, as_of, lookback_weeks)
         self.latest = latest_pages(pages)
-        latest_html = pages.join(self.latest.select("page_id"), "page_id", "left_semi")
-        self.links = with_eligibility(page_links(latest_html, base), self.cutoffs)
-        self.failed_pages = pages_without_links(latest_html, self.links)
+        if links is None:
+            latest_html = pages.join(self.latest.select("page_id"), "page_id", "left_semi")
+            links = page_links(latest_html, base)
+        self.page_links = links
+        self._weekly = weekly
+        self._derive()
+
+    def _derive(self) -> None:
+        self.links = with_eligibility(self.page_links, self.cutoffs)
+        latest = self.pages.select("page_id", "entity").join(self.latest.select("page_id"), "page_id", "left_semi")
+        self.failed_pages = pages_without_links(latest, self.page_links)
         # Only workbooks some latest page links to take part in parsing.
         wanted = self.links.where("eligible").select(F.col("url").alias("file")).distinct()
-        self.cells = cells.join(wanted, "file", "left_semi")
-        if weekly is None:
-            weekly = sheets.workbook_prices(self.cells, as_of, ingested_at)
-        self.weekly = weekly
+        self.cells = self.source_cells.join(wanted, "file", "left_semi")
+        self.weekly = self._weekly
+        if self.weekly is None:
+            self.weekly = sheets.workbook_prices(self.cells, self.as_of, self.ingested_at)
         self.picks = pick_files(self.links, self.weekly)
 
+    def freeze(self, root: str) -> "FeedRun":
+        """Write the run's small derived tables once and read them back.
+
+        Later actions of the run (failure report, staging, state) then reuse
+        them instead of re-running the link extraction and workbook parsing,
+        and a retried task sees the same links and prices.
+        """
+        self.cutoffs = overwrite_staging(self.cutoffs, f"{root}/_run_cutoffs")
+        self.latest = overwrite_staging(self.latest, f"{root}/_run_latest_pages")
+        self.page_links = overwrite_staging(self.page_links, f"{root}/_run_links")
+        self._weekly = None
+        self._derive()
+        self._weekly = overwrite_staging(self.weekly, f"{root}/_run_weekly_prices")
+        self._derive()
+        return self
+
     def first_file_batches(self) -> DataFrame:
         """Rows of each feed's chosen workbook, with the run order (fetched_at, page_id)."""
         chosen = self.picks.join(self.latest.select("entity", "fetched_at"), "entity")
@@ -369,7 +400,7 @@ def _start(spark, data_dir, label):
 def _ingest(spark, data_dir, all_files=False, as_of=AS_OF, ingested_at=INGESTED_AT,
             updated_at=UPDATED_AT, monotonic=False):
     pages, state, cells, root, bronze_path = _start(spark, data_dir, "ingest-prices")
-    run = FeedRun(pages, state, cells, as_of, ingested_at)
+    run = FeedRun(pages, state, cells, as_of, ingested_at).freeze(root)
     report_run_failures(run, f"{root}/price_run_failures")
     batches = run.all_file_batches() if all_files else run.first_file_batches()
     return load_prices(spark, run, batches, state, bronze_path, root, updated_at, monotonic)
@@ -407,13 +438,12 @@ def catch_up_price_loads(spark: SparkSession, data_dir: str, as_of: dt.date = AS
     pages, state, cells, root, bronze_path = _start(spark, data_dir, "catch-up-prices")
     # Workbook parsing does not depend on the state: parse every workbook the
     # latest pages link to once, and let each round choose among them.
-    linked = page_links(pages.join(latest_pages(pages).select("page_id"), "page_id", "left_semi"))
+    linked = overwrite_staging(
+        page_links(pages.join(latest_pages(pages).select("page_id"), "page_id", "left_semi")), f"{root}/_links")
     linked_cells = cells.join(linked.select(F.col("url").alias("file")).distinct(), "file", "left_semi")
-    weekly_path = f"{root}/weekly_prices"
-    sheets.workbook_prices(linked_cells, as_of, ingested_at).write.mode("overwrite").parquet(weekly_path)
-    weekly = spark.read.parquet(weekly_path)
+    weekly = overwrite_staging(sheets.workbook_prices(linked_cells, as_of, ingested_at), f"{root}/_weekly_prices")
     for r in range(max_rounds):
-        run = FeedRun(pages, state, cells, as_of, ingested_at, weekly=weekly)
+        run = FeedRun(pages, state, cells, as_of, ingested_at, weekly=weekly, links=linked)
         prices, new_state = load_prices(
             spark, run, run.first_file_batches(), state, bronze_path, root, updated_at, True, f"_{r}"
         )
