@@ -135,17 +135,22 @@ def pages_without_links(pages: DataFrame, links: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _priced_files(weekly: DataFrame) -> DataFrame:
-    return weekly.select(F.col("file").alias("url")).distinct()
+def priced_files(weekly: DataFrame) -> DataFrame:
+    """Workbooks that yield prices, one row each, with the latest week date they hold."""
+    return weekly.groupBy(F.col("file").alias("url")).agg(F.max("date").alias("batch_max_date"))
 
 
 def pick_files(candidates: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Per entity, the first eligible link in page order whose workbook yields prices."""
-    good = candidates.where("eligible").join(_priced_files(weekly), "url", "left_semi")
+    """Per entity, the first eligible link in page order whose workbook yields prices.
+
+    Also carries the chosen workbook's latest week date, so reports need not
+    aggregate the weekly prices a second time.
+    """
+    good = candidates.where("eligible").join(priced_files(weekly), "url")
     return (
         good.groupBy("entity")
-        .agg(F.min(F.struct("pos", "page_id", "url", "week_end")).alias("c"))
-        .select("entity", "c.page_id", "c.pos", "c.url", "c.week_end")
+        .agg(F.min(F.struct("pos", "page_id", "url", "week_end", "batch_max_date")).alias("c"))
+        .select("entity", "c.page_id", "c.pos", "c.url", "c.week_end", "c.batch_max_date")
     )
 
 
@@ -314,7 +319,7 @@ def file_rejects(links: DataFrame, cells: DataFrame, weekly: DataFrame) -> DataF
     """Distinct linked URLs that cannot be loaded, with the first reason that applies."""
     urls = links.groupBy("url").agg(F.max(F.col("bad_date").cast("int")).alias("bad"))
     downloaded = cells.select(F.col("file").alias("url")).distinct().withColumn("_has_cells", F.lit(True))
-    priced = _priced_files(weekly).withColumn("_priced", F.lit(True))
+    priced = priced_files(weekly).select("url").withColumn("_priced", F.lit(True))
     joined = urls.join(downloaded, "url", "left").join(priced, "url", "left")
     reason = (
         F.when(F.col("bad") == 1, F.lit("bad_date"))
@@ -354,7 +359,7 @@ def discover_price_links(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 def pick_price_files(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per feed, the first eligible workbook of its latest page that yields prices."""
     pages, state, cells = _inputs(spark, data_dir)
-    return FeedRun(pages, state, cells, as_of).picks
+    return FeedRun(pages, state, cells, as_of).picks.select("entity", "page_id", "pos", "url", "week_end")
 
 
 def price_file_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -372,14 +377,14 @@ def price_feed_status(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     counts = run.links.groupBy("entity").agg(
         F.count(F.lit(1)).alias("links"), F.count_if("eligible").alias("eligible_links")
     )
-    chosen = run.picks.select("entity", F.col("url").alias("chosen_url"), F.col("week_end").alias("chosen_week_end"))
-    batch_max = run.weekly.groupBy(F.col("file").alias("chosen_url")).agg(F.max("date").alias("batch_max_date"))
+    chosen = run.picks.select(
+        "entity", F.col("url").alias("chosen_url"), F.col("week_end").alias("chosen_week_end"), "batch_max_date"
+    )
     out = (
         run.latest.select("entity", "page_id")
         .join(run.cutoffs.select("entity", "cutoff"), "entity", "left")
         .join(counts, "entity", "left")
         .join(chosen, "entity", "left")
-        .join(batch_max, "chosen_url", "left")
     )
     return out.select(
         "entity", "page_id", "cutoff",
