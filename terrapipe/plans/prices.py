@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -466,6 +466,35 @@ def latest_price_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(scan_table(spark, data_dir, "price_rows"), PRICE_KEYS, PRICE_ORDER)
 
 
+def weekly_changes(prices: DataFrame) -> DataFrame:
+    """Each dated price next to the previous dated price of its place and product.
+
+    ``prices`` must hold one row per (date, location_key, product), as
+    :func:`latest_per_key` leaves it, so a (place, product) series has at most
+    one row per calendar day and the window over it stays small however many
+    loads the bronze table holds.  The first week of a series has no previous
+    week; ``pct_change`` is NULL when the previous price is 0 or NULL.
+    """
+    series = Window.partitionBy("location_key", "product").orderBy("date")
+    dated = prices.where(F.col("date").isNotNull()).select(
+        "location_key", "product", "date", "price",
+        F.lag("date").over(series).alias("prev_date"),
+        F.lag("price").over(series).alias("prev_price"),
+    )
+    change = F.col("price") - F.col("prev_price")
+    return dated.select(
+        "location_key", "product", "date", "price", "prev_date", "prev_price",
+        change.alias("price_change"),
+        F.when(F.col("prev_price") != 0, change / F.col("prev_price")).alias("pct_change"),
+        F.datediff("date", "prev_date").alias("days_between"),
+    )
+
+
+def price_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week change of each place's and product's deduplicated price."""
+    return weekly_changes(latest_price_per_key(spark, data_dir))
+
+
 def weekly_weather(prices: DataFrame, fact: DataFrame) -> DataFrame:
     """Each price row with the weather of its place over the 7 days ending on its date.
 
@@ -636,6 +665,20 @@ SELECT date, location_key, product, price, currency, unit, source, ingested_at F
   FROM price_rows) WHERE rn = 1
 """
 
+PRICE_WEEKLY_CHANGES_SQL = f"""
+WITH p AS ({LATEST_PRICE_PER_KEY_SQL}),
+s AS (
+  SELECT location_key, product, date, price,
+         lag(date) OVER w AS prev_date, lag(price) OVER w AS prev_price
+  FROM p WHERE date IS NOT NULL
+  WINDOW w AS (PARTITION BY location_key, product ORDER BY date))
+SELECT location_key, product, date, price, prev_date, prev_price,
+       price - prev_price AS price_change,
+       CASE WHEN prev_price <> 0 THEN (price - prev_price) / prev_price END AS pct_change,
+       CAST(date_diff('day', prev_date, date) AS INTEGER) AS days_between
+FROM s
+"""
+
 PRICES_WITH_WEATHER_SQL = f"""
 WITH p AS ({LATEST_PRICE_PER_KEY_SQL}),
 w AS (

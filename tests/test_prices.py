@@ -19,6 +19,7 @@ JOBS = [
     ("ingest_prices_all", prices.INGEST_PRICES_ALL_SQL),
     ("latest_price_per_key", prices.LATEST_PRICE_PER_KEY_SQL),
     ("prices_with_weather", prices.PRICES_WITH_WEATHER_SQL),
+    ("price_weekly_changes", prices.PRICE_WEEKLY_CHANGES_SQL),
 ]
 
 
@@ -160,3 +161,34 @@ def test_weekly_weather_window_is_seven_days(spark):
         "date_day date, location_key string, temp_max double, temp_min double, precip_sum double")
     (row,) = prices.weekly_weather(p, fact).collect()
     assert row.weather_days == 7 and row.avg_temp_max == 6.0 and row.total_precip == 7.0
+
+
+def test_weekly_changes_by_hand(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [
+        (dt.date(2024, 1, 6), "rio", "gasolina", 5.0),
+        (dt.date(2024, 1, 13), "rio", "gasolina", 5.5),
+        (dt.date(2024, 1, 27), "rio", "gasolina", 0.0),   # a week skipped, then a zero price
+        (dt.date(2024, 2, 3), "rio", "gasolina", 1.0),    # change from zero: no percentage
+        (dt.date(2024, 1, 13), "rio", "etanol", None),    # NULL price
+        (dt.date(2024, 1, 20), "rio", "etanol", 4.0),
+        (None, "rio", "etanol", 3.0),                     # undated rows are left out
+        (dt.date(2024, 1, 6), None, "gasolina", 6.0),     # NULL place forms its own series
+        (dt.date(2024, 1, 13), None, "gasolina", 6.5),
+    ]
+    prices_df = spark.createDataFrame(
+        [(d, k, p, v, "BRL", "R$/litro", "s", t) for d, k, p, v in rows], PRICE_ROWS)
+    got = {
+        (r.location_key, r.product, r.date): (r.prev_date, r.prev_price, r.price_change, r.pct_change, r.days_between)
+        for r in prices.weekly_changes(prices_df).collect()
+    }
+    assert got == {
+        ("rio", "gasolina", dt.date(2024, 1, 6)): (None, None, None, None, None),
+        ("rio", "gasolina", dt.date(2024, 1, 13)): (dt.date(2024, 1, 6), 5.0, 0.5, 0.1, 7),
+        ("rio", "gasolina", dt.date(2024, 1, 27)): (dt.date(2024, 1, 13), 5.5, -5.5, -1.0, 14),
+        ("rio", "gasolina", dt.date(2024, 2, 3)): (dt.date(2024, 1, 27), 0.0, 1.0, None, 7),
+        ("rio", "etanol", dt.date(2024, 1, 13)): (None, None, None, None, None),
+        ("rio", "etanol", dt.date(2024, 1, 20)): (dt.date(2024, 1, 13), None, None, None, 7),
+        (None, "gasolina", dt.date(2024, 1, 6)): (None, None, None, None, None),
+        (None, "gasolina", dt.date(2024, 1, 13)): (dt.date(2024, 1, 6), 6.0, 0.5, 0.5 / 6.0, 7),
+    }
