@@ -8,7 +8,7 @@ adaptive execution (places).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,39 @@ def monthly_summary(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def _extreme(measure: str, highest: bool) -> Column:
+    """The (value, date) of the highest or lowest non-NULL ``measure``; ties go to the earliest day."""
+    day = F.unix_date("date_day")
+    if highest:
+        packed = F.struct(F.col(measure).alias("v"), (-day).alias("o"), F.col("date_day").alias("d"))
+        return F.max(F.when(F.col(measure).isNotNull(), packed))
+    packed = F.struct(F.col(measure).alias("v"), day.alias("o"), F.col("date_day").alias("d"))
+    return F.min(F.when(F.col(measure).isNotNull(), packed))
+
+
+def monthly_extremes(fact: DataFrame) -> DataFrame:
+    """Per place and calendar month: the hottest, coldest and wettest day and their values.
+
+    Each extreme is one struct maximum or minimum, so the aggregation combines
+    on the map side and a place with many days costs no more than its scan.
+    """
+    return (
+        fact.where(F.col("date_day").isNotNull())
+        .groupBy("location_key", F.date_format("date_day", "yyyy-MM").alias("year_month"))
+        .agg(
+            _extreme("temp_max", True).alias("hot"),
+            _extreme("temp_min", False).alias("cold"),
+            _extreme("precip_sum", True).alias("wet"),
+        )
+        .select(
+            "location_key", "year_month",
+            F.col("hot.d").alias("hottest_day"), F.col("hot.v").alias("max_temp_max"),
+            F.col("cold.d").alias("coldest_day"), F.col("cold.v").alias("min_temp_min"),
+            F.col("wet.d").alias("wettest_day"), F.col("wet.v").alias("max_precip_sum"),
+        )
+    )
+
+
 def coverage_gaps(fact: DataFrame) -> DataFrame:
     """Per place: first and last day, days present and calendar days missing in between."""
     return (
@@ -168,6 +201,11 @@ def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_summary(fact, dim_date_rows(cast_weather(bronze), "date"))
 
 
+def weather_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hottest, coldest and wettest day of each place and calendar month."""
+    return monthly_extremes(_fact(spark, data_dir))
+
+
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days missing from the fact between each place's first and last day."""
     return coverage_gaps(_fact(spark, data_dir))
@@ -212,6 +250,30 @@ FROM ({FACT_SQL})
 GROUP BY 1, 2
 """
 
+MONTHLY_EXTREMES_SQL = f"""
+WITH f AS (
+  SELECT *, strftime(date_day, '%Y-%m') AS year_month FROM ({FACT_SQL}) WHERE date_day IS NOT NULL),
+g AS (SELECT DISTINCT location_key, year_month FROM f),
+hot AS (
+  SELECT location_key, year_month, date_day AS hottest_day, temp_max AS max_temp_max FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_key, year_month ORDER BY temp_max DESC, date_day) AS rn
+    FROM f WHERE temp_max IS NOT NULL) WHERE rn = 1),
+cold AS (
+  SELECT location_key, year_month, date_day AS coldest_day, temp_min AS min_temp_min FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_key, year_month ORDER BY temp_min, date_day) AS rn
+    FROM f WHERE temp_min IS NOT NULL) WHERE rn = 1),
+wet AS (
+  SELECT location_key, year_month, date_day AS wettest_day, precip_sum AS max_precip_sum FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_key, year_month ORDER BY precip_sum DESC, date_day) AS rn
+    FROM f WHERE precip_sum IS NOT NULL) WHERE rn = 1)
+SELECT g.location_key, g.year_month, hot.hottest_day, hot.max_temp_max, cold.coldest_day, cold.min_temp_min,
+       wet.wettest_day, wet.max_precip_sum
+FROM g
+LEFT JOIN hot ON hot.location_key IS NOT DISTINCT FROM g.location_key AND hot.year_month = g.year_month
+LEFT JOIN cold ON cold.location_key IS NOT DISTINCT FROM g.location_key AND cold.year_month = g.year_month
+LEFT JOIN wet ON wet.location_key IS NOT DISTINCT FROM g.location_key AND wet.year_month = g.year_month
+"""
+
 COVERAGE_GAPS_SQL = f"""
 SELECT location_key, min(date_day) AS first_date, max(date_day) AS last_date,
        CAST(count(DISTINCT date_day) AS BIGINT) AS days_present,
