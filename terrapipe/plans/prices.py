@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -460,6 +461,101 @@ def catch_up_price_loads(spark: SparkSession, data_dir: str, as_of: dt.date = AS
     raise RuntimeError(f"watermarks still moving after {max_rounds} rounds")
 
 
+# ---------------------------------------------------------------------------
+# Run history: every listing page one load run of its feed, in fetch order
+# ---------------------------------------------------------------------------
+
+RUN_LINKS = T.StructType([
+    T.StructField("entity", T.StringType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("week_end", T.DateType()),
+    T.StructField("bad_date", T.BooleanType()),
+    T.StructField("batch_max_date", T.DateType()),
+    T.StructField("start_mark", T.DateType()),
+    T.StructField("fallback", T.DateType()),
+])
+
+RUN_HISTORY = T.StructType([
+    T.StructField("entity", T.StringType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("mark_before", T.DateType()),
+    T.StructField("cutoff", T.DateType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("week_end", T.DateType()),
+    T.StructField("mark_after", T.DateType()),
+])
+
+
+def replay_runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Replay one feed's runs in page order; one output row per page.
+
+    ``rows`` holds one row per (page, link) of the feed (a page without links
+    has one row with a NULL url) and ``batch_max_date`` is set for links whose
+    workbook yields prices.  Each run's cutoff is the watermark left by the
+    runs before it, or the fallback; it loads the first eligible priced link
+    and moves the watermark to that workbook's latest date.  The input is link
+    metadata only, one row per link of each page of the feed.
+    """
+    out = []
+    mark = rows["start_mark"].iloc[0]
+    mark = None if pd.isna(mark) else mark
+    fallback = rows["fallback"].iloc[0]
+    pages = rows.sort_values(["fetched_at", "page_id", "pos"]).groupby(["fetched_at", "page_id"], sort=True)
+    for (fetched_at, page_id), links in pages:
+        before = mark
+        cutoff = mark if mark is not None else fallback
+        url = week_end = None
+        for link in links.itertuples(index=False):
+            if link.url is None or pd.isna(link.pos):
+                continue
+            end = None if pd.isna(link.week_end) else link.week_end
+            eligible = (not bool(link.bad_date)) and (end is None or end > cutoff)
+            if eligible and not pd.isna(link.batch_max_date):
+                url, week_end, mark = link.url, end, link.batch_max_date
+                break
+        out.append((links["entity"].iloc[0], page_id, fetched_at, before, cutoff, url, week_end, mark))
+    return pd.DataFrame(out, columns=RUN_HISTORY.fieldNames())
+
+
+def run_links(
+    pages: DataFrame,
+    state: DataFrame,
+    weekly: DataFrame,
+    as_of: dt.date = AS_OF,
+    lookback_weeks: int = LOOKBACK_WEEKS,
+) -> DataFrame:
+    """The replay input: every (page, link) with its workbook's latest date and the feed's start watermark."""
+    links = page_links(pages)
+    log = pages.select("entity", "page_id", "fetched_at").join(links.drop("entity"), "page_id", "left")
+    marks = load_cutoffs(pages, state, as_of, lookback_weeks).select(
+        "entity", F.col("last_loaded_date").alias("start_mark"))
+    fallback = F.date_sub(F.lit(as_of).cast(T.DateType()), 7 * lookback_weeks)
+    return (
+        log.join(priced_files(weekly), "url", "left")
+        .join(marks, "entity", "left")
+        .withColumn("fallback", fallback)
+        .select(*RUN_LINKS.fieldNames())
+    )
+
+
+def run_history(pages: DataFrame, state: DataFrame, cells: DataFrame, as_of: dt.date = AS_OF,
+                ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
+    """Every page as one load run of its feed, replayed per feed in (fetched_at, page_id) order."""
+    links = page_links(pages).select(F.col("url").alias("file")).distinct()
+    weekly = sheets.workbook_prices(cells.join(links, "file", "left_semi"), as_of, ingested_at)
+    return run_links(pages, state, weekly, as_of).groupBy("entity").applyInPandas(replay_runs, RUN_HISTORY)
+
+
+def price_load_history(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per price feed, every load run: its cutoff, the workbook it took and the watermark before and after."""
+    pages, state, cells = _inputs(spark, data_dir)
+    return run_history(pages, state, cells, as_of)
+
+
 def latest_price_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze prices reduced to the latest whole row per week date, place and product."""
     apply_session_defaults(spark)

@@ -224,29 +224,10 @@ FOLD_OUT = T.StructType([
 
 
 def replay_feed(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one feed's runs in page order: cutoff, first priced eligible link, new watermark.
-
-    ``rows`` holds one row per (page, link) of the feed (a page without links
-    has one row with a NULL url); ``batch_max_date`` is set for links whose
-    workbook yields prices.  Returns one row per page that loaded a file.
-    """
-    out = []
-    mark = rows["start_mark"].iloc[0]
-    mark = None if pd.isna(mark) else mark
-    fallback = rows["fallback"].iloc[0]
-    pages = rows.sort_values(["fetched_at", "page_id", "pos"]).groupby(["fetched_at", "page_id"], sort=True)
-    for (fetched_at, page_id), links in pages:
-        cutoff = mark if mark is not None else fallback
-        for link in links.itertuples(index=False):
-            if link.url is None or pd.isna(link.pos):
-                continue
-            week_end = None if pd.isna(link.week_end) else link.week_end
-            eligible = (not bool(link.bad_date)) and (week_end is None or week_end > cutoff)
-            if eligible and not pd.isna(link.batch_max_date):
-                mark = link.batch_max_date
-                out.append((link.entity, page_id, fetched_at, link.url, mark))
-                break
-    return pd.DataFrame(out, columns=[f.name for f in FOLD_OUT.fields])
+    """Replay one feed's runs in page order and keep the pages that loaded a file."""
+    runs = P.replay_runs(rows)
+    loaded = runs[runs["url"].notna()].rename(columns={"mark_after": "new_mark"})
+    return loaded[[f.name for f in FOLD_OUT.fields]]
 
 
 def price_page_batch_writer(spark: SparkSession, root: str, start_state: DataFrame, cells: DataFrame,

@@ -192,3 +192,35 @@ def test_weekly_changes_by_hand(spark):
         (None, "gasolina", dt.date(2024, 1, 6)): (None, None, None, None, None),
         (None, "gasolina", dt.date(2024, 1, 13)): (dt.date(2024, 1, 6), 6.0, 0.5, 0.5 / 6.0, 7),
     }
+
+
+def history_page_by_page(spark, folder):
+    """Brute force: one load run per page in fetch order, each on the state the run before it wrote."""
+    from terrapipe.sources.tables import scan_table
+
+    pages = scan_table(spark, folder, "listing_pages")
+    state = scan_table(spark, folder, "load_state")
+    cells = scan_table(spark, folder, "sheet_cells")
+    order = pages.select("entity", "page_id", "fetched_at").orderBy("fetched_at", "page_id").collect()
+    rows = []
+    for page in order:
+        run = prices.FeedRun(pages.where(F.col("page_id") == page.page_id), state, cells)
+        (cut,) = run.cutoffs.collect()
+        picks = run.picks.collect()
+        if picks:
+            url, week_end, after = picks[0].url, picks[0].week_end, picks[0].batch_max_date
+        else:
+            url, week_end, after = None, None, cut.last_loaded_date
+        rows.append((page.entity, page.page_id, page.fetched_at, cut.last_loaded_date, cut.cutoff, url, week_end, after))
+        state = prices.advance_state(state, prices.batch_dates(run.first_file_batches()), run.cutoffs).checkpoint()
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_load_history_matches_page_by_page_runs(spark, request, folder):
+    from oracle import normalize_rows, spark_rows
+
+    data = request.getfixturevalue(folder)
+    got = prices.price_load_history(spark, data)
+    assert got.columns == ["entity", "page_id", "fetched_at", "mark_before", "cutoff", "url", "week_end", "mark_after"]
+    assert spark_rows(got) == normalize_rows(history_page_by_page(spark, data))
