@@ -46,34 +46,31 @@ def apply_session_defaults(spark: SparkSession) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    On a cluster the setting must name a shared file system.  In local mode,
-    when it is unset, a fresh folder is taken so that tests can run.
+    On a cluster the setting must name a shared file system; without it the job
+    stops here.  A single-machine session without the setting gets a new
+    temporary folder, which later calls in that session use too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rsplit("/", 1)[0]
+    if root:
+        return root
+    if spark.sparkContext.getCheckpointDir() is None:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="terrapipe-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="terrapipe-ckpt-"))
+    return spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder for the tables and stream checkpoints of one run.
 
-    It lives under the shared checkpoint folder, so every executor sees it and
-    a restarted job finds what an earlier attempt wrote.
+    It lives under the shared checkpoint folder, so every executor sees it.
     """
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/terrapipe/{label}-{uuid.uuid4().hex[:12]}"
