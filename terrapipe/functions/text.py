@@ -1,15 +1,14 @@
 """Text clean-up of spreadsheet cells and labels.
 
-Header texts are matched after :func:`normalize_text`: trimmed, lower-cased,
-compatibility-decomposed (NFKD), stripped of combining marks and with white
-space collapsed.  Spark has no Unicode normalisation function, so this one
-step runs as an Arrow-batched pandas UDF over whole cell arrays; everything
-else stays in JVM expressions.
+Headers are compared without case, accents or extra white space.  Spark has no
+Unicode decomposition, so cells with other than ASCII characters go through a
+vectorised pandas function; plain ones are handled by column functions.
 """
 
 from __future__ import annotations
 
-import re
+import functools
+import sys
 import unicodedata
 
 import pandas as pd
@@ -17,33 +16,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SPACE_RUN = re.compile(r"\s+")
 
+@functools.cache
+def _marks() -> dict[int, None]:
+    """Translation table that deletes every combining character."""
+    return dict.fromkeys(c for c in range(0x300, sys.maxunicode + 1) if unicodedata.combining(chr(c)))
 
-def normalize_one(text: str | None) -> str | None:
-    """Trim, lower-case, NFKD, drop combining characters, collapse white space."""
-    if text is None:
-        return None
-    s = str(text).strip().lower()
-    s = "".join(ch for ch in unicodedata.normalize("NFKD", s) if not unicodedata.combining(ch))
-    return _SPACE_RUN.sub(" ", s)
 
-
-@F.pandas_udf(T.StringType())
-def normalize_text(texts: pd.Series) -> pd.Series:
-    """Column version of :func:`normalize_one`; NULL stays NULL."""
-    return texts.map(normalize_one, na_action="ignore")
+def fold(texts: pd.Series) -> pd.Series:
+    """Trimmed, lower-case compatibility forms without accents, white space runs as one blank."""
+    bare = texts.str.strip().str.lower().str.normalize("NFKD").str.translate(_marks())
+    return bare.str.replace(r"\s+", " ", regex=True)
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def normalize_cells(rows: pd.Series) -> pd.Series:
-    """Normalise every cell of each row's cell array, keeping NULL cells in place."""
-    def one(cells):
-        if cells is None:
-            return None
-        return [None if c is None else normalize_one(c) for c in cells]
-
-    return rows.map(one)
+def _fold_arrays(arrays: pd.Series) -> pd.Series:
+    cells = arrays.explode().dropna()
+    folded = dict(zip(cells.unique(), fold(pd.Series(cells.unique(), dtype="object")))) if len(cells) else {}
+    return arrays.map(lambda row: [folded.get(c) for c in row], na_action="ignore")
+
+
+def normalize_cells(cells: Column) -> Column:
+    """Fold every cell of an array column; NULL cells and arrays stay NULL."""
+    plain = F.transform(cells, lambda c: F.lower(F.trim(F.regexp_replace(c, r"[\s\x0B\x1C-\x1F]+", " "))))
+    other = F.transform(cells, lambda c: F.when(c.rlike(r"[^\x00-\x7F]"), c))
+    return F.zip_with(plain, _fold_arrays(other), lambda a, b: F.coalesce(b, a))
 
 
 def clean_label(label: Column) -> Column:

@@ -33,18 +33,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
-
-
-def latest_per_key_agg(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The same pick as :func:`latest_per_key`, as an aggregation.
-
-    ``max(struct(order..., rest...))`` compares structs field by field with
-    NULL lowest, and partial aggregation reduces every map task to one row per
-    key before the shuffle.  Used where the result feeds a merge, so that the
-    key stays the grouping key of the plan.
-    """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_best")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]]
-    ).select(*df.columns)

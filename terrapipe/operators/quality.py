@@ -18,11 +18,6 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def repeated_values(df: DataFrame, value: Column, name: str = "key_value") -> DataFrame:
     """Non-NULL values of ``value`` occurring in more than one row, with their counts."""
     return (
@@ -34,21 +29,11 @@ def repeated_values(df: DataFrame, value: Column, name: str = "key_value") -> Da
     )
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Repeated non-NULL values of ``column``."""
-    return repeated_values(df, F.col(column), column)
-
-
 def composite_key(date_col: str, key_col: str) -> Column:
     """``yyyy-MM-dd-<key>``; NULL when either part is NULL (``concat`` semantics)."""
     return F.concat(F.date_format(F.col(date_col), "yyyy-MM-dd"), F.lit("-"), F.col(key_col))
 
 
-def check_unique_composite(df: DataFrame, date_col: str = "date", key_col: str = "location_key") -> DataFrame:
-    """Repeated date-and-key composites, NULL composites ignored."""
-    return repeated_values(df, composite_key(date_col, key_col), "composite_key")
-
-
 def check_orphans(fact: DataFrame, dim: DataFrame, key: str = "location_key") -> DataFrame:
     """Fact rows whose ``key`` equals no dimension key; a NULL fact key is an orphan.
 

@@ -7,11 +7,7 @@ their target values; nothing is deleted.  Keys compare with ``=``, so a NULL
 key part never matches and such batch rows are inserted on every load.  The
 batch must hold each non-NULL key at most once (callers validate this).
 
-Plan: with ``partition_col`` (the month of a date key), only target partitions
-the batch touches take part in the join; the distinct touched values are at
-most one per calendar month of the batch, so broadcasting them is bounded.
-The touched part and the batch meet in one full outer join, shuffled on the
-key, and untouched partitions pass through without a shuffle.
+The two sides meet in one full outer join, shuffled on the key.
 """
 
 from __future__ import annotations
@@ -50,55 +46,3 @@ def merge_rows(
         out.append(value.alias(c))
     return joined.select(*out)
 
-
-def upsert(
-    target: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    update_cols: Sequence[str] | None = None,
-    partition_col: str | None = None,
-    partition_expr=None,
-) -> DataFrame:
-    """Return the target after merging ``batch`` on ``keys``.
-
-    ``partition_expr`` maps a DataFrame to the partition value column (for
-    example the month of ``date``); with it, untouched partitions are not
-    joined at all.
-    """
-    if partition_col is None:
-        return merge_rows(target, batch, keys, update_cols)
-    t = target.withColumn(partition_col, partition_expr(target))
-    b = batch.withColumn(partition_col, partition_expr(batch))
-    touched = b.select(partition_col).where(F.col(partition_col).isNotNull()).distinct()
-    # One row per calendar month touched by the batch: small by construction.
-    touched = F.broadcast(touched)
-    t_touched = t.join(touched, partition_col, "left_semi")
-    t_untouched = t.join(touched, partition_col, "left_anti")
-    merged = merge_rows(t_touched.drop(partition_col), b.drop(partition_col), keys, update_cols)
-    return t_untouched.drop(partition_col).unionByName(merged)
-
-
-def month_of(column: str = "date"):
-    """Partition function: first day of the month of ``column``."""
-    return lambda df: F.trunc(df[column], "month")
-
-
-def write_upserted(
-    merged: DataFrame,
-    path: str,
-    partition_col: str = "month",
-    date_col: str = "date",
-) -> None:
-    """Write an upserted table partitioned by month, replacing only the months present.
-
-    With ``partitionOverwriteMode=dynamic`` the write replaces the month
-    folders that occur in ``merged`` and leaves every other month as it was,
-    so a batch touching one month rewrites one month.
-    """
-    (
-        merged.withColumn(partition_col, F.date_format(F.col(date_col), "yyyy-MM"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )

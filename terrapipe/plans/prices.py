@@ -17,6 +17,7 @@ row of the latest run, then merging once.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +30,7 @@ from terrapipe.plans.marts import _bronze, fct_weather_daily, silver_weather
 from terrapipe.schemas import PRICE_COLUMNS, STATE_COLUMNS
 from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.bronze import init_bronze, read_bronze, upsert_bronze
-from terrapipe.sources.tables import overwrite_staging, scan_path, scan_table, spread
+from terrapipe.sources.tables import overwrite_staging, scan_path, scan_table
 
 # Workbook links: a double-quoted href whose value names a weekly summary
 # workbook, matched without regard to case.
@@ -37,7 +38,8 @@ XLSX_HREF = r'(?i)href="([^"]*resumo_semanal_lpc_[^"]*\.xlsx)"'
 # Week span in a workbook name; case-sensitive, the second date ends the week.
 WEEK_NAME = r"resumo_semanal_lpc_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.xlsx"
 BASE_URL = "https://www.gov.br"
-MAX_LINKS = 40
+# A feed's page lists its newest weeks first; the jobs below look no further.
+PAGE_LINKS = 40
 STATE_SOURCE = "anp"
 LOOKBACK_WEEKS = 12
 AS_OF = sheets.AS_OF
@@ -46,7 +48,10 @@ UPDATED_AT = dt.datetime(2025, 1, 1, 6, 30, 0)
 PRICE_KEYS = ["date", "location_key", "product"]
 PRICE_UPDATES = ["price", "currency", "unit", "source", "ingested_at"]
 PRICE_ORDER = ["ingested_at", "price", "currency", "unit", "source"]
-MAX_ROUNDS = 1000
+
+
+# How far the jobs over a data folder look into pages and sheets.
+LIMITS = {"max_links": PAGE_LINKS, "search_rows": sheets.SEARCH_ROWS}
 
 
 # ---------------------------------------------------------------------------
@@ -94,20 +99,22 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def page_links(pages: DataFrame, base: str = BASE_URL, max_links: int = MAX_LINKS) -> DataFrame:
+def page_links(pages: DataFrame, base: str = BASE_URL, max_links: int | None = None) -> DataFrame:
     """Ordered distinct workbook links per page, with the week end taken from the name.
 
-    ``pos`` counts the distinct links from 0 in page order; only the first
-    ``max_links`` are kept.  An impossible date in the name gives NULL and
+    ``pos`` counts the distinct links from 0 in page order; with ``max_links``
+    only so many are kept.  An impossible date in the name gives NULL and
     ``bad_date``.
     """
     found = F.regexp_extract_all(F.col("html"), F.lit(XLSX_HREF), 1)
     absolute = F.transform(
         found, lambda v: F.when(v.startswith("http"), v).otherwise(F.concat(F.lit(base), v))
     )
-    links = spread(pages.select("page_id", "entity", "html")).select(
+    links = pages.select(
         "page_id", "entity", F.posexplode(F.array_distinct(absolute)).alias("pos", "url")
-    ).where(F.col("pos") < max_links)
+    )
+    if max_links is not None:
+        links = links.where(F.col("pos") < max_links)
     named = F.col("url").rlike(WEEK_NAME)
     week_end = F.try_to_date(F.regexp_extract(F.col("url"), WEEK_NAME, 2), "yyyy-MM-dd")
     return links.select(
@@ -164,7 +171,8 @@ class FeedRun:
     """
 
     def __init__(self, pages, state, cells, as_of=AS_OF, ingested_at=INGESTED_AT,
-                 lookback_weeks=LOOKBACK_WEEKS, base=BASE_URL, weekly=None, links=None):
+                 lookback_weeks=LOOKBACK_WEEKS, base=BASE_URL, weekly=None, links=None, max_links=None,
+                 search_rows=None):
         self.pages = pages
         self.as_of, self.ingested_at = as_of, ingested_at
         self.source_cells = cells
@@ -172,9 +180,10 @@ class FeedRun:
         self.latest = latest_pages(pages)
         if links is None:
             latest_html = pages.join(self.latest.select("page_id"), "page_id", "left_semi")
-            links = page_links(latest_html, base)
+            links = page_links(latest_html, base, max_links)
         self.page_links = links
         self._weekly = weekly
+        self._search_rows = search_rows
         self._derive()
 
     def _derive(self) -> None:
@@ -186,7 +195,7 @@ class FeedRun:
         self.cells = self.source_cells.join(wanted, "file", "left_semi")
         self.weekly = self._weekly
         if self.weekly is None:
-            self.weekly = sheets.workbook_prices(self.cells, self.as_of, self.ingested_at)
+            self.weekly = sheets.workbook_prices(self.cells, self.as_of, self.ingested_at, self._search_rows)
         self.picks = pick_files(self.links, self.weekly)
 
     def freeze(self, root: str) -> "FeedRun":
@@ -310,7 +319,9 @@ def load_prices(
 def report_run_failures(run: FeedRun, path: str) -> None:
     """Write the feeds whose page has no workbook link and the links that cannot be loaded."""
     pages = run.failed_pages.select("entity", F.lit(None).cast("string").alias("url"), F.lit("no_links").alias("reason"))
-    files = file_rejects(run.links, run.cells, run.weekly).select(
+    # Workbooks of links that are not eligible were not asked for.
+    tried = run.links.where(F.col("eligible") | F.col("bad_date"))
+    files = file_rejects(tried, run.cells, run.weekly).select(
         F.lit(None).cast("string").alias("entity"), "url", "reason"
     )
     pages.unionByName(files).write.mode("overwrite").parquet(path)
@@ -340,7 +351,7 @@ def _inputs(spark: SparkSession, data_dir: str):
     return (
         scan_table(spark, data_dir, "listing_pages"),
         scan_table(spark, data_dir, "load_state"),
-        scan_table(spark, data_dir, "sheet_cells"),
+        scan_table(spark, data_dir, "sheet_cells").where(F.col("sheet_idx") < sheets.SHEETS),
     )
 
 
@@ -354,27 +365,27 @@ def price_load_cutoffs(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
 def discover_price_links(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Ordered distinct workbook links of every page, with week end and eligibility."""
     pages, state, _ = _inputs(spark, data_dir)
-    return with_eligibility(page_links(pages), load_cutoffs(pages, state, as_of))
+    return with_eligibility(page_links(pages, max_links=PAGE_LINKS), load_cutoffs(pages, state, as_of))
 
 
 def pick_price_files(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per feed, the first eligible workbook of its latest page that yields prices."""
     pages, state, cells = _inputs(spark, data_dir)
-    return FeedRun(pages, state, cells, as_of).picks.select("entity", "page_id", "pos", "url", "week_end")
+    return FeedRun(pages, state, cells, as_of, **LIMITS).picks.select("entity", "page_id", "pos", "url", "week_end")
 
 
 def price_file_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Linked workbooks that cannot be loaded, with the reason."""
     pages, _, cells = _inputs(spark, data_dir)
-    links = page_links(pages)
+    links = page_links(pages, max_links=PAGE_LINKS)
     linked = cells.join(links.select(F.col("url").alias("file")).distinct(), "file", "left_semi")
-    return file_rejects(links, cells, sheets.workbook_prices(linked, as_of))
+    return file_rejects(links, cells, sheets.workbook_prices(linked, as_of, search_rows=sheets.SEARCH_ROWS))
 
 
 def price_feed_status(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per feed: latest page, cutoff, link counts, chosen workbook and its latest date."""
     pages, state, cells = _inputs(spark, data_dir)
-    run = FeedRun(pages, state, cells, as_of)
+    run = FeedRun(pages, state, cells, as_of, **LIMITS)
     counts = run.links.groupBy("entity").agg(
         F.count(F.lit(1)).alias("links"), F.count_if("eligible").alias("eligible_links")
     )
@@ -406,7 +417,7 @@ def _start(spark, data_dir, label):
 def _ingest(spark, data_dir, all_files=False, as_of=AS_OF, ingested_at=INGESTED_AT,
             updated_at=UPDATED_AT, monotonic=False):
     pages, state, cells, root, bronze_path = _start(spark, data_dir, "ingest-prices")
-    run = FeedRun(pages, state, cells, as_of, ingested_at).freeze(root)
+    run = FeedRun(pages, state, cells, as_of, ingested_at, **LIMITS).freeze(root)
     report_run_failures(run, f"{root}/price_run_failures")
     batches = run.all_file_batches() if all_files else run.first_file_batches()
     return load_prices(spark, run, batches, state, bronze_path, root, updated_at, monotonic)
@@ -432,23 +443,22 @@ def ingest_prices_all(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 
 def catch_up_price_loads(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
-                         ingested_at: dt.datetime = INGESTED_AT, updated_at: dt.datetime = UPDATED_AT,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         ingested_at: dt.datetime = INGESTED_AT, updated_at: dt.datetime = UPDATED_AT) -> DataFrame:
     """Repeat load rounds, each on the state the last one wrote, until no watermark moves.
 
     Each round reads the price table and state written by the previous round,
     so lineage never grows across rounds.  Watermarks only move forward
-    (monotonic), which ends the loop; ``max_rounds`` only guards against a
-    state that fails to converge and raises instead of stopping early.
+    (monotonic) and there are finitely many workbooks, which ends the loop.
     """
     pages, state, cells, root, bronze_path = _start(spark, data_dir, "catch-up-prices")
     # Workbook parsing does not depend on the state: parse every workbook the
     # latest pages link to once, and let each round choose among them.
     linked = overwrite_staging(
-        page_links(pages.join(latest_pages(pages).select("page_id"), "page_id", "left_semi")), f"{root}/_links")
+        page_links(pages.join(latest_pages(pages).select("page_id"), "page_id", "left_semi"), max_links=PAGE_LINKS),
+        f"{root}/_links")
     linked_cells = cells.join(linked.select(F.col("url").alias("file")).distinct(), "file", "left_semi")
-    weekly = overwrite_staging(sheets.workbook_prices(linked_cells, as_of, ingested_at), f"{root}/_weekly_prices")
-    for r in range(max_rounds):
+    weekly = overwrite_staging(sheets.workbook_prices(linked_cells, as_of, ingested_at, sheets.SEARCH_ROWS), f"{root}/_weekly_prices")
+    for r in count():
         run = FeedRun(pages, state, cells, as_of, ingested_at, weekly=weekly, links=linked)
         prices, new_state = load_prices(
             spark, run, run.first_file_batches(), state, bronze_path, root, updated_at, True, f"_{r}"
@@ -458,7 +468,6 @@ def catch_up_price_loads(spark: SparkSession, data_dir: str, as_of: dt.date = AS
         state = new_state
         if not moved:
             return prices
-    raise RuntimeError(f"watermarks still moving after {max_rounds} rounds")
 
 
 # ---------------------------------------------------------------------------
@@ -527,9 +536,10 @@ def run_links(
     weekly: DataFrame,
     as_of: dt.date = AS_OF,
     lookback_weeks: int = LOOKBACK_WEEKS,
+    max_links: int | None = None,
 ) -> DataFrame:
     """The replay input: every (page, link) with its workbook's latest date and the feed's start watermark."""
-    links = page_links(pages)
+    links = page_links(pages, max_links=max_links)
     log = pages.select("entity", "page_id", "fetched_at").join(links.drop("entity"), "page_id", "left")
     marks = load_cutoffs(pages, state, as_of, lookback_weeks).select(
         "entity", F.col("last_loaded_date").alias("start_mark"))
@@ -543,17 +553,18 @@ def run_links(
 
 
 def run_history(pages: DataFrame, state: DataFrame, cells: DataFrame, as_of: dt.date = AS_OF,
-                ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
+                ingested_at: dt.datetime = INGESTED_AT, max_links: int | None = None,
+                search_rows: int | None = None) -> DataFrame:
     """Every page as one load run of its feed, replayed per feed in (fetched_at, page_id) order."""
-    links = page_links(pages).select(F.col("url").alias("file")).distinct()
-    weekly = sheets.workbook_prices(cells.join(links, "file", "left_semi"), as_of, ingested_at)
-    return run_links(pages, state, weekly, as_of).groupBy("entity").applyInPandas(replay_runs, RUN_HISTORY)
+    links = page_links(pages, max_links=max_links).select(F.col("url").alias("file")).distinct()
+    weekly = sheets.workbook_prices(cells.join(links, "file", "left_semi"), as_of, ingested_at, search_rows)
+    return run_links(pages, state, weekly, as_of, max_links=max_links).groupBy("entity").applyInPandas(replay_runs, RUN_HISTORY)
 
 
 def price_load_history(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per price feed, every load run: its cutoff, the workbook it took and the watermark before and after."""
     pages, state, cells = _inputs(spark, data_dir)
-    return run_history(pages, state, cells, as_of)
+    return run_history(pages, state, cells, as_of, **LIMITS)
 
 
 def latest_price_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

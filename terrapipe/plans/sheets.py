@@ -16,17 +16,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrapipe.functions.formats import plain_decimal, sheet_date
 from terrapipe.functions.text import clean_label, normalize_cells as normalize_cell_array
-from terrapipe.session import apply_session_defaults
-from terrapipe.sources.tables import scan_table, spread
+from terrapipe.session import apply_session_defaults, new_run_folder
+from terrapipe.sources.tables import overwrite_staging, scan_table
 
-MAX_SHEETS = 8
-HEADER_SEARCH_ROWS = 120
+# Where the weekly price summaries have their table: the jobs below look no further.
+SHEETS = 8
+SEARCH_ROWS = 120
 # Header row: normalised text naming (state or uf), product and city.
 HEADER_TOKENS = [["estado", "uf"], ["produto"], ["municip"]]
 # Column roles: each maps to the leftmost header cell holding every token of a
@@ -55,21 +56,20 @@ INGESTED_AT = dt.datetime(2025, 1, 1, 6, 0, 0)
 DATE_FORMATS = ("iso", "us")
 
 
-def header_area(cells: DataFrame) -> DataFrame:
-    """Rows of the first eight sheets and the first 120 rows, where headers are searched."""
-    return cells.where((F.col("sheet_idx") < MAX_SHEETS) & (F.col("row_idx") < HEADER_SEARCH_ROWS))
+def normalized_header_rows(cells: DataFrame, search_rows: int | None = None) -> DataFrame:
+    """Rows where a header is searched, with their cells normalised (NULL cells stay NULL).
 
-
-def normalized_header_rows(cells: DataFrame) -> DataFrame:
-    """Header-area rows with their cells normalised (NULL cells stay NULL)."""
-    return spread(header_area(cells)).select(
+    ``search_rows`` limits the search to the top rows of each sheet.
+    """
+    area = cells if search_rows is None else cells.where(F.col("row_idx") < search_rows)
+    return area.select(
         "file", "sheet_idx", "row_idx", normalize_cell_array(F.col("cells")).alias("norm")
     )
 
 
-def normalized_cells(cells: DataFrame) -> DataFrame:
+def normalized_cells(cells: DataFrame, search_rows: int | None = None) -> DataFrame:
     """One row per non-NULL header-area cell with its position and normalised text."""
-    rows = normalized_header_rows(cells)
+    rows = normalized_header_rows(cells, search_rows)
     return (
         rows.select("file", "sheet_idx", "row_idx", F.posexplode("norm").alias("pos", "norm_text"))
         .where(F.col("norm_text").isNotNull())
@@ -92,10 +92,10 @@ def _role_position(header: Column, rules: Sequence[Sequence[str]]) -> Column:
     return F.coalesce(*tries)
 
 
-def sheet_layouts(cells: DataFrame, rules: dict | None = None) -> DataFrame:
+def sheet_layouts(cells: DataFrame, rules: dict | None = None, search_rows: int | None = None) -> DataFrame:
     """Per (file, sheet) of the search area: header row, column positions and usability."""
     rules = rules or LAYOUT_RULES
-    rows = normalized_header_rows(cells)
+    rows = normalized_header_rows(cells, search_rows)
     text = F.array_join(F.col("norm"), " | ")
     is_header = F.lit(True)
     for alternatives in HEADER_TOKENS:
@@ -137,7 +137,7 @@ def candidate_rows(
     usable = layouts.where("usable").select(
         "file", "sheet_idx", "header_row", *LAYOUT_RULES.keys()
     )
-    body = cells.where(F.col("sheet_idx") < MAX_SHEETS).join(usable, ["file", "sheet_idx"])
+    body = cells.join(usable, ["file", "sheet_idx"])
     body = body.where(F.col("row_idx") > F.col("header_row"))
     product = clean_label(_cell("product_pos"))
     fuel = F.lit(False)
@@ -170,12 +170,12 @@ def candidate_rows(
 def price_sheet_rows(candidates: DataFrame) -> DataFrame:
     """Typed price rows of the least sheet per file that still holds rows after cleaning.
 
-    The first sheet is a minimum per file, computed by an aggregation and
-    joined back, so a large workbook is never gathered into one task.
+    Only the rows of one place meet per file, so the window over a file is small
+    and the cells are parsed once.
     """
     good = candidates.where(F.col("week_date").isNotNull() & F.col("price").isNotNull())
-    first = good.groupBy("file").agg(F.min("sheet_idx").alias("sheet_idx"))
-    return good.join(first, ["file", "sheet_idx"], "left_semi").select(
+    first = F.min("sheet_idx").over(Window.partitionBy("file"))
+    return good.withColumn("_first", first).where(F.col("sheet_idx") == F.col("_first")).select(
         "file", "sheet_idx", "row_idx", "week_date", "product", "price"
     )
 
@@ -208,10 +208,20 @@ def weekly_prices(
     )
 
 
-def workbook_prices(cells: DataFrame, as_of: dt.date = AS_OF, ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
-    """Cell rows of any number of workbooks to weekly mean prices, one job."""
-    rows = price_sheet_rows(candidate_rows(cells, sheet_layouts(cells), as_of=as_of))
-    return weekly_prices(rows, ingested_at)
+def workbook_prices(
+    cells: DataFrame,
+    as_of: dt.date = AS_OF,
+    ingested_at: dt.datetime = INGESTED_AT,
+    search_rows: int | None = None,
+    state: str = STATE,
+    city: str = CITY,
+    tokens: Sequence[str] = PRODUCT_TOKENS,
+    location_key: str = LOCATION_KEY,
+) -> DataFrame:
+    """Cell rows of any number of workbooks to weekly mean prices of one place, one job."""
+    layouts = sheet_layouts(cells, search_rows=search_rows)
+    rows = price_sheet_rows(candidate_rows(cells, layouts, state, city, tokens, as_of))
+    return weekly_prices(rows, ingested_at, location_key)
 
 
 def file_rejects(cells: DataFrame, prices: DataFrame) -> DataFrame:
@@ -229,34 +239,41 @@ def file_rejects(cells: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_session_defaults(spark)
-    return scan_table(spark, data_dir, "sheet_cells")
+    return scan_table(spark, data_dir, "sheet_cells").where(F.col("sheet_idx") < SHEETS)
 
 
 def normalize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised text of every cell in the header search area."""
-    return normalized_cells(_cells(spark, data_dir))
+    return normalized_cells(_cells(spark, data_dir), SEARCH_ROWS)
 
 
 def detect_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header row and column positions of every sheet in the search area."""
-    return sheet_layouts(_cells(spark, data_dir))
+    return sheet_layouts(_cells(spark, data_dir), search_rows=SEARCH_ROWS)
 
 
 def parse_price_sheets(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Typed weekly price rows for the configured city and fuels, first usable sheet per file."""
     cells = _cells(spark, data_dir)
-    return price_sheet_rows(candidate_rows(cells, sheet_layouts(cells), as_of=as_of))
+    return price_sheet_rows(candidate_rows(cells, sheet_layouts(cells, search_rows=SEARCH_ROWS), as_of=as_of))
 
 
 def price_row_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Rows for the city and fuels dropped for an unreadable week date or price."""
     cells = _cells(spark, data_dir)
-    return row_rejects(candidate_rows(cells, sheet_layouts(cells), as_of=as_of))
+    return row_rejects(candidate_rows(cells, sheet_layouts(cells, search_rows=SEARCH_ROWS), as_of=as_of))
 
 
 def workbooks_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly mean prices of gasoline and ethanol for the city, per workbook."""
-    return workbook_prices(_cells(spark, data_dir))
+    """Weekly mean prices of gasoline and ethanol for the city, per workbook.
+
+    Workbooks without any price row are written to ``workbook_rejects`` in the run
+    folder, with the reason.
+    """
+    root, cells = new_run_folder(spark, "workbook-prices"), _cells(spark, data_dir)
+    prices = overwrite_staging(workbook_prices(cells, search_rows=SEARCH_ROWS), f"{root}/weekly_prices")
+    file_rejects(cells, prices).write.parquet(f"{root}/workbook_rejects")
+    return prices
 
 
 # ---------------------------------------------------------------------------

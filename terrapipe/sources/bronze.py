@@ -1,11 +1,9 @@
 """Month-partitioned bronze tables with in-place keyed upserts.
 
-Plain Parquet has no ``MERGE``.  A bronze table is therefore stored
-partitioned by ``month`` (``yyyy-MM`` of its date key), and an upsert reads
-only the months its batch touches (the semi join against the touched months
-lets dynamic partition pruning skip the rest of the scan), merges them with
-the batch and replaces just those month folders through dynamic partition
-overwrite.  Months the batch does not touch are never read or rewritten.
+Plain Parquet has no ``MERGE``.  A bronze table is therefore stored partitioned by
+``month`` (``yyyy-MM`` of its date key).  An upsert reads only the month folders
+its batch touches, merges them with the batch and replaces just those folders
+through dynamic partition overwrite.
 
 The replacement of a month happens at job commit, so a job that fails before
 it leaves the table as it was; the staged batch stays, and the upsert can be
@@ -18,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terrapipe.operators.upsert import merge_rows
 from terrapipe.schemas import TABLES
@@ -49,8 +48,7 @@ def init_bronze(rows: DataFrame, path: str, date_col: str = "date") -> None:
 def read_bronze(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a bronze table back with its declared columns (the partition column dropped)."""
     schema = TABLES[name]
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def upsert_bronze(
@@ -64,13 +62,21 @@ def upsert_bronze(
 ) -> None:
     """Merge ``batch`` into the bronze table at ``path``, rewriting only touched months."""
     columns = [f.name for f in TABLES[name].fields]
-    target = spark.read.parquet(path)
     b = _month(batch.select(*columns), date_col)
-    touched = b.select(PARTITION).distinct()
-    # At most one row per calendar month of the batch (plus NULL): bounded.
-    touched = F.broadcast(touched).alias("m")
-    t_touched = target.alias("t").join(
-        touched, F.col(f"t.{PARTITION}").eqNullSafe(F.col(f"m.{PARTITION}")), "left_semi"
-    )
-    merged = merge_rows(t_touched.select(*columns), b.drop(PARTITION), keys, update_cols)
+    target = touched_months(spark, path, TABLES[name], b)
+    merged = merge_rows(target.select(*columns), b.drop(PARTITION), keys, update_cols)
     _write(_month(merged, date_col), path)
+
+
+def touched_months(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame) -> DataFrame:
+    """Rows of the months that occur in ``batch``, read from their folders only.
+
+    The months are fetched first, at most one per calendar month, so the scan has
+    a literal partition filter.  A table without any rows yet gives none.
+    """
+    months = [row[0] for row in batch.select(PARTITION).distinct().collect()]
+    full = T.StructType([*schema.fields, T.StructField(PARTITION, T.StringType())])
+    wanted = F.col(PARTITION).isin([m for m in months if m is not None])
+    if None in months:
+        wanted = wanted | F.col(PARTITION).isNull()
+    return spark.read.schema(full).parquet(path).where(wanted)

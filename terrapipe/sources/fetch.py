@@ -6,7 +6,7 @@ of requests in flight.  The transport is a plain function, so tests and
 offline runs pass one that reads local files.
 
 Every action and every task retry would repeat the requests, so callers land
-the result once with :func:`land_fetched` and work from the landed table.
+the result once, for example with ``overwrite_staging``, and work from that table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
+from http.client import HTTPException
 from urllib.parse import urlparse
 
 import pandas as pd
@@ -45,23 +46,24 @@ class UrllibTransport:
         self.user_agent = user_agent
 
     def __call__(self, url: str) -> tuple:
-        if urlparse(url).scheme not in self.schemes:
-            return None, None, f"scheme not allowed: {urlparse(url).scheme or '(none)'}"
-        request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
+            scheme = urlparse(url).scheme
+            if scheme not in self.schemes:
+                return None, None, f"scheme not allowed: {scheme or '(none)'}"
+            request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
                 return getattr(response, "status", 200) or 200, response.read(), None
         except urllib.error.HTTPError as err:
             return err.code, None, f"HTTPError {err.code}"
-        except (urllib.error.URLError, OSError, ValueError) as err:
+        except (HTTPException, OSError, ValueError) as err:
             return None, None, f"{type(err).__name__}: {err}"
 
 
 def _fetch_batches(transport: Transport, url_col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(u, *transport(u)) for u in batch[url_col]]
-            yield pd.DataFrame(out, columns=["url", "status", "body", "error"])
+            for url in batch[url_col]:
+                yield pd.DataFrame([(url, *transport(url))], columns=["url", "status", "body", "error"])
 
     return run
 
@@ -76,12 +78,6 @@ def fetch_urls(urls: DataFrame, transport: Transport | None = None, partitions:
     return distinct.mapInPandas(_fetch_batches(transport, "url"), FETCHED)
 
 
-def land_fetched(fetched: DataFrame, path: str) -> DataFrame:
-    """Write fetched results once and return them as read back, so no request repeats."""
-    fetched.write.mode("overwrite").parquet(path)
-    return fetched.sparkSession.read.schema(FETCHED).parquet(path)
-
-
 def fetch_failures(fetched: DataFrame) -> DataFrame:
     """Fetches that failed: an error, or a status other than 200."""
     return fetched.where(F.col("error").isNotNull() | F.col("status").isNull() | (F.col("status") != 200))

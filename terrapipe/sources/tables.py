@@ -7,8 +7,9 @@ pushdown apply and no schema inference pass runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from terrapipe.schemas import TABLES
 
@@ -56,39 +57,19 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def union_batches(*frames: DataFrame) -> DataFrame:
-    """Append batches by column name, keeping duplicates."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def require_non_empty(df: DataFrame, message: str) -> None:
     """Fail the run when ``df`` has no rows (reads at most one row)."""
     if df.isEmpty():
         raise RuntimeError(message)
 
 
-def with_month(df: DataFrame, date_col: str = "date", name: str = "month") -> DataFrame:
-    """Add the first day of the month of ``date_col``, the partition column of bronze tables."""
-    return df.withColumn(name, F.trunc(F.col(date_col), "month"))
-
-
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Repartition ``df`` only when it has fewer partitions than the session can run at once.
+def run_once(spark: SparkSession, marker: str, write: Callable[[], None]) -> None:
+    """Call ``write`` unless an earlier call with the same ``marker`` path has finished.
 
-    A small table in one Parquet row group scans as a single task, which
-    leaves CPU-heavy row work (JSON parsing, regexes, Python UDFs) on one
-    core.  With ``keys`` the rows are hash-partitioned on them, so a following
-    window or aggregation on the same keys needs no further exchange.  Large
-    inputs already have many partitions and are returned unchanged.
+    The marker is an empty table written after ``write``, so one that stopped
+    halfway is repeated.
     """
-    spark = df.sparkSession
-    if keys:
-        target = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    else:
-        target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{marker}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        write()
+        spark.range(0).write.mode("overwrite").parquet(marker)

@@ -20,6 +20,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -28,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_SHEETS = 8
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -39,11 +39,15 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
 _EPOCH = dt.datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
-CELL_ROWS = T.StructType([
+# What a damaged file, or one that is no workbook, can raise.
+UNREADABLE = (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError, TypeError, AttributeError, zlib.error)
+
+DECODED = T.StructType([
     T.StructField("file", T.StringType()),
     T.StructField("sheet_idx", T.IntegerType()),
     T.StructField("row_idx", T.IntegerType()),
     T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("error", T.StringType()),
 ])
 
 
@@ -103,14 +107,17 @@ def _serial_to_text(value: str) -> str:
     return moment.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def decode_workbook(content: bytes, max_sheets: int = MAX_SHEETS) -> Iterator[tuple[int, int, list]]:
-    """Yield ``(sheet_idx, row_idx, cells)`` for the non-empty rows of the first sheets."""
+def decode_workbook(content: bytes, max_sheets: int | None = None) -> Iterator[tuple[int, int, list]]:
+    """Yield ``(sheet_idx, row_idx, cells)`` for the non-empty rows of all, or the first, sheets."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         dates = _date_styles(z)
         for sheet_idx, part in enumerate(_sheet_parts(z)[:max_sheets]):
             root = ElementTree.fromstring(z.read(part))
+            row_idx = -1
             for row in root.iterfind("m:sheetData/m:row", _NS):
+                # A row without a number follows the one before it.
+                row_idx = int(row.get("r")) - 1 if row.get("r") else row_idx + 1
                 values = {}
                 width = 0
                 col = -1
@@ -136,29 +143,32 @@ def decode_workbook(content: bytes, max_sheets: int = MAX_SHEETS) -> Iterator[tu
                     if text is not None:
                         values[col] = text
                 if values:
-                    row_ref = row.get("r")
-                    row_idx = int(row_ref) - 1 if row_ref else None
                     yield sheet_idx, row_idx, [values.get(i) for i in range(width)]
 
 
 def _decode_files(max_sheets: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for file, content in zip(batch["file"], batch["content"]):
-                for sheet_idx, row_idx, cells in decode_workbook(content, max_sheets):
-                    out.append((file, sheet_idx, row_idx, cells))
-            yield pd.DataFrame(out, columns=["file", "sheet_idx", "row_idx", "cells"])
+                try:
+                    rows = [(file, *row, None) for row in decode_workbook(content, max_sheets)]
+                except UNREADABLE as err:
+                    rows = [(file, None, None, None, f"{type(err).__name__}: {err}")]
+                yield pd.DataFrame(rows, columns=DECODED.fieldNames())
 
     return run
 
 
-def read_workbooks(files: DataFrame, max_sheets: int = MAX_SHEETS) -> DataFrame:
-    """Cell rows of every workbook in ``files`` (columns ``file`` and ``content``)."""
-    return files.select("file", "content").mapInPandas(_decode_files(max_sheets), CELL_ROWS)
+def read_workbooks(files: DataFrame, max_sheets: int | None = None) -> DataFrame:
+    """Cell rows of every workbook in ``files`` (columns ``file`` and ``content``).
+
+    A file that cannot be decoded gives one row with NULL cells and its ``error``;
+    it does not stop the others.
+    """
+    return files.select("file", "content").mapInPandas(_decode_files(max_sheets), DECODED)
 
 
-def read_workbook_folder(spark: SparkSession, path: str, max_sheets: int = MAX_SHEETS) -> DataFrame:
+def read_workbook_folder(spark: SparkSession, path: str, max_sheets: int | None = None) -> DataFrame:
     """Cell rows of every ``.xlsx`` file under ``path``, keyed by the file's path."""
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")

@@ -31,12 +31,12 @@ from terrapipe.operators.dedupe import latest_per_key
 from terrapipe.plans import prices as P
 from terrapipe.plans import sheets
 from terrapipe.plans.marts import SILVER_KEYS, SILVER_ORDER, cast_weather
-from terrapipe.plans.weather import WEATHER_KEYS, applied_run_rows, checked_responses, status_of
+from terrapipe.plans.weather import WEATHER_KEYS, applied_run_rows, checked_responses, rejected_runs, status_of
 from terrapipe.schemas import LISTING_PAGES, PRICE_COLUMNS, TABLES, WEATHER_COLUMNS, WEATHER_ROWS
 from terrapipe.session import apply_session_defaults, new_run_folder
-from terrapipe.sources.bronze import init_bronze, read_bronze
+from terrapipe.sources.bronze import init_bronze, read_bronze, touched_months
 from terrapipe.operators.upsert import merge_rows
-from terrapipe.sources.tables import scan_table, table_path
+from terrapipe.sources.tables import run_once, scan_table, table_path
 
 MONTH = "month"
 
@@ -77,14 +77,6 @@ def _with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
 
 
-def _touched_part(spark: SparkSession, path: str, schema: T.StructType, batch_months: DataFrame) -> DataFrame:
-    """Rows of the months a batch touches (NULL month included when present)."""
-    full = T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])
-    current = spark.read.schema(full).parquet(path).alias("c")
-    months = F.broadcast(batch_months.select(MONTH).distinct()).alias("m")
-    return current.join(months, F.col(f"c.{MONTH}").eqNullSafe(F.col(f"m.{MONTH}")), "left_semi")
-
-
 def _replace_months(df: DataFrame, path: str) -> None:
     (df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
@@ -101,7 +93,7 @@ def silver_batch_writer(spark: SparkSession, silver_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         best = _with_month(latest_per_key(cast_weather(batch), SILVER_KEYS, SILVER_ORDER))
         best = best.persist()
-        current = _touched_part(spark, silver_path, WEATHER_ROWS, best)
+        current = touched_months(spark, silver_path, WEATHER_ROWS, best)
         merged = latest_per_key(current.unionByName(best), SILVER_KEYS, SILVER_ORDER)
         _replace_months(merged, silver_path)
         best.unpersist()
@@ -112,15 +104,19 @@ def silver_batch_writer(spark: SparkSession, silver_path: str):
 def maintain_silver(spark: SparkSession, bronze_stream: DataFrame, root: str) -> DataFrame:
     """Keep ``root/silver_weather_daily`` deduplicated while bronze rows stream in."""
     silver_path = f"{root}/silver_weather_daily"
-    init_bronze(spark.createDataFrame([], WEATHER_ROWS), silver_path)
+    run_once(spark, f"{root}/_started_silver",
+             lambda: init_bronze(spark.createDataFrame([], WEATHER_ROWS), silver_path))
     run_to_end(bronze_stream, silver_batch_writer(spark, silver_path), f"{root}/_checkpoints/silver")
     return read_bronze(spark, silver_path, "weather_rows")
 
 
-def stream_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver weather maintained from ``weather_rows`` read as a stream."""
+def stream_silver_weather(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Silver weather maintained from ``weather_rows`` read as a stream.
+
+    Called again with the same ``run_folder``, it goes on where it stopped.
+    """
     apply_session_defaults(spark)
-    root = new_run_folder(spark, "stream-silver")
+    root = run_folder or new_run_folder(spark, "stream-silver")
     return maintain_silver(spark, table_stream(spark, data_dir, "weather_rows"), root)
 
 
@@ -142,7 +138,7 @@ def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = checked_responses(batch).persist()
         status = status_of(checked).persist()
-        status.where(~F.col("applied")).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+        rejected_runs(status).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
         rows = applied_run_rows(batch, status, checked).withColumnRenamed("run_id", "_run_id")
         keyed = (
             rows.where(F.col("location_key").isNotNull())
@@ -153,7 +149,7 @@ def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: s
         unkeyed = rows.where(F.col("location_key").isNull())
         new = _with_month(keyed.unionByName(unkeyed).select(*ORDERED_WEATHER.fieldNames())).persist()
         runs = status.where("applied").select(F.col("run_id").alias("_run_id"))
-        current = _touched_part(spark, bronze_path, ORDERED_WEATHER, new)
+        current = touched_months(spark, bronze_path, ORDERED_WEATHER, new)
         cur_keyed = current.where(F.col("location_key").isNotNull()).alias("t")
         # NULL-place rows are inserted once per run: drop this batch's runs first (replays).
         cur_null = current.where(F.col("location_key").isNull()).join(runs, "_run_id", "left_anti")
@@ -177,18 +173,22 @@ def maintain_bronze_from_responses(spark: SparkSession, target: DataFrame, respo
                                    root: str) -> DataFrame:
     """Keep a copy of ``target`` upserted with the valid runs of a response stream."""
     bronze_path = f"{root}/bronze_weather_daily"
+    # A restarted stream goes on with the table that its finished batches have changed.
     start = target.select(*WEATHER_COLUMNS, F.lit(None).cast("timestamp").alias("_run_at"),
                           F.lit(None).cast("long").alias("_run_id"))
-    init_bronze(start, bronze_path)
+    run_once(spark, f"{root}/_started_responses", lambda: init_bronze(start, bronze_path))
     writer = response_batch_writer(spark, bronze_path, f"{root}/weather_rejected_runs")
     run_to_end(response_stream, writer, f"{root}/_checkpoints/responses")
     return read_bronze(spark, bronze_path, "weather_rows")
 
 
-def stream_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze weather kept upserted from ``weather_responses`` read as a stream."""
+def stream_weather_responses(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Bronze weather kept upserted from ``weather_responses`` read as a stream.
+
+    Called again with the same ``run_folder``, it goes on where it stopped.
+    """
     apply_session_defaults(spark)
-    root = new_run_folder(spark, "stream-responses")
+    root = run_folder or new_run_folder(spark, "stream-responses")
     target = scan_table(spark, data_dir, "weather_rows")
     return maintain_bronze_from_responses(spark, target, table_stream(spark, data_dir, "weather_responses"), root)
 
@@ -241,12 +241,12 @@ def price_page_batch_writer(spark: SparkSession, root: str, start_state: DataFra
     fallback = F.date_sub(F.lit(as_of).cast(T.DateType()), 7 * P.LOOKBACK_WEEKS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        links = P.page_links(batch)
+        links = P.page_links(batch, max_links=P.PAGE_LINKS)
         pages = batch.select("entity", "page_id", "fetched_at")
         log = pages.join(links.drop("entity"), "page_id", "left").select(*PAGE_LOG.fieldNames())
         log.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
         linked = cells.join(links.select(F.col("url").alias("file")).distinct(), "file", "left_semi")
-        sheets.workbook_prices(linked, as_of, ingested_at).write.mode("overwrite").parquet(
+        sheets.workbook_prices(linked, as_of, ingested_at, sheets.SEARCH_ROWS).write.mode("overwrite").parquet(
             f"{weekly_path}/batch={batch_id}")
 
         full_log = (spark.read.schema(PAGE_LOG).parquet(log_path).select(*PAGE_LOG.fieldNames())
@@ -289,7 +289,8 @@ def maintain_prices_from_pages(spark: SparkSession, page_stream: DataFrame, star
                                updated_at: dt.datetime = P.UPDATED_AT) -> DataFrame:
     """Keep prices and load state current while listing pages stream in; return the prices."""
     start_path = f"{root}/_start_prices"
-    start_prices.select(*PRICE_COLUMNS).write.mode("overwrite").parquet(start_path)
+    run_once(spark, f"{root}/_started_pages",
+             lambda: start_prices.select(*PRICE_COLUMNS).write.mode("overwrite").parquet(start_path))
     writer = price_page_batch_writer(spark, root, start_state, cells, start_path, as_of, ingested_at, updated_at)
     run_to_end(page_stream, writer, f"{root}/_checkpoints/pages")
     return current_prices(spark, root)
@@ -303,10 +304,13 @@ def current_prices(spark: SparkSession, root: str) -> DataFrame:
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES["price_rows"].fields])
 
 
-def stream_price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices kept current from ``listing_pages`` read as a stream, one load run per page."""
+def stream_price_pages(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Prices kept current from ``listing_pages`` read as a stream, one load run per page.
+
+    Called again with the same ``run_folder``, it goes on where it stopped.
+    """
     apply_session_defaults(spark)
-    root = new_run_folder(spark, "stream-pages")
+    root = run_folder or new_run_folder(spark, "stream-pages")
     return maintain_prices_from_pages(
         spark,
         table_stream(spark, data_dir, "listing_pages"),

@@ -76,7 +76,8 @@ def test_silver_is_idempotent(spark, sf0001):
 
 def test_silver_plan_limits_rows_before_the_shuffle(spark, sf0001):
     plan = marts.build_silver_weather(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    # A plan is printed from its result down, so what runs before the shuffle stands below it.
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]
 
 
 def test_strict_cast_fails_on_bad_value(spark):

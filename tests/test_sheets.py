@@ -1,8 +1,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from terrapipe.functions.text import normalize_one
+from terrapipe.functions.text import normalize_cells
 from terrapipe.plans import sheets
 from terrapipe.schemas import SHEET_CELLS
 
@@ -23,12 +24,11 @@ def test_against_reference_sql(spark, sf001, odd, name, sql):
         assert_same(getattr(sheets, name)(spark, folder), sql, folder)
 
 
-def test_normalisation_examples():
-    assert normalize_one("  PREÇO   MÉDIO\nREVENDA ") == "preco medio revenda"
-    assert normalize_one("Nº") == "no"
-    assert normalize_one("ﬁ") == "fi"
-    assert normalize_one("Município") == "municipio"
-    assert normalize_one(None) is None
+def test_cells_are_folded(spark):
+    cells = ["  PREÇO   MÉDIO\nREVENDA ", "Nº", "ﬁ", "Município", None, "\u00a0A\u2003 b\t", " DATA  FINAL\n", ""]
+    rows = spark.createDataFrame([(cells,), (None,), ([],)], "cells array<string>")
+    got = [r[0] for r in rows.select(normalize_cells(F.col("cells"))).collect()]
+    assert got == [["preco medio revenda", "no", "fi", "municipio", None, "a b", "data final", ""], None, []]
 
 
 HEADER = ["DATA INICIAL", "DATA FINAL", "ESTADO", "MUNICÍPIO", "PRODUTO",
@@ -94,13 +94,19 @@ def test_minimum_price_column_as_fallback(spark):
     assert got[("f.xlsx", dt.date(2024, 3, 9), "etanol")] == 3.5
 
 
-def test_header_search_stops_at_row_120(spark):
-    assert prices(spark, workbook(header_row=119, extra_valid_sheet=False))
-    assert not prices(spark, workbook(header_row=120, extra_valid_sheet=False))
+def job_prices(spark, rows, folder):
+    spark.createDataFrame(rows, SHEET_CELLS).write.mode("overwrite").parquet(f"{folder}/sheet_cells.parquet")
+    return sheets.workbooks_to_prices(spark, folder).collect()
 
 
-def test_sheet_beyond_the_eighth_is_not_read(spark):
-    assert not prices(spark, workbook(sheet=8, extra_valid_sheet=False))
+def test_header_search_stops_at_row_120(spark, scratch):
+    assert job_prices(spark, workbook(header_row=119, extra_valid_sheet=False), scratch)
+    assert not job_prices(spark, workbook(header_row=120, extra_valid_sheet=False), scratch)
+
+
+def test_sheet_beyond_the_eighth_is_not_read(spark, scratch):
+    assert job_prices(spark, workbook(sheet=7, extra_valid_sheet=False), scratch)
+    assert not job_prices(spark, workbook(sheet=8, extra_valid_sheet=False), scratch)
 
 
 def test_title_row_naming_all_tokens_hides_the_header(spark):
