@@ -106,8 +106,8 @@ def _extra(sizes: pd.DataFrame) -> pd.DataFrame:
     """How many documents of each size one pattern takes once more.
 
     Every size gives the same share.  Large sizes are rounded first, and the
-    rounding error is passed on to smaller ones, so the sum ends within half of
-    the smallest document of what the pattern has to give.
+    rounding error is passed on to smaller ones, which make up for it.  Only a
+    document larger than all smaller ones together can leave up to half its size.
     """
     sizes = sizes.sort_values("size", ascending=False)
     share, over, takes = float(sizes["share"].iloc[0]), 0.0, []
