@@ -4,14 +4,18 @@ Every string of 50 bytes that also starts in a document with a smaller id is
 removed.  Suffixes are compared bucket by bucket, each bucket sorted on its own in
 bounded memory.  Sorting all suffixes of a corpus would move many times its size, so
 a sample goes first: positions from a difference cover, which for any two suffixes
-holds some common offset.  Where two 50-byte strings are equal, so are the 20 bytes
+holds some common offset.  Where two 50-byte strings are equal, so are the 30 bytes
 at that offset.  Only suffixes near a sampled string that several documents share
 take part in the full comparison.
+
+Documents are packed into blocks in the order of their ids.  A block settles repeats
+among its own documents and sends each string to its bucket once, so a passage in
+every document costs a bucket no more than one string a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,21 +26,25 @@ from pyspark.sql import functions as F
 from terrapipe.llm.common import read_documents, stage
 
 LENGTH = 50
-# For any i and j, both i + d and j + d are in the cover modulo 31 for some d from 0 to 30.
-PERIOD = 31
-COVER = (1, 5, 11, 24, 25, 27)
+# For any i and j, both i + d and j + d are in the cover modulo 21 for some d from 0 to 20.
+PERIOD = 21
+COVER = (0, 1, 4, 14, 16)
 SAMPLE = LENGTH - PERIOD + 1
-# Suffixes sorted at a time, on average.
+# Strings sorted at a time, on average.
 BUCKET = 1 << 22
-# Bytes of text whose suffixes are dealt to buckets at a time.
-CHUNK = 8 << 20
+# Bytes of text in a block; one longer text is a block of its own.
+BLOCK = 4 << 20
 
-DEALT = "bucket long, rows binary, ids binary, counts binary, hashes binary"
-FOUND = "row long, bucket long, bits binary"
+BLOCKS = "low long, part long, ids binary, sizes binary, size long, packed binary"
+SENT = "bucket long, low long, part long, strings binary"
+MARKS = "low long, part long, bucket long, bits binary"
+SPANS = "array<struct<start: long, stop: long>>"
 
 
 def hashes(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """64-bit hashes of the ``length`` bytes (8 at least) from each position on."""
+    if not len(at):
+        return np.zeros(0, np.uint64)
     eight = text.astype(np.uint64)
     for width in (1, 2, 4):
         eight = eight[:-width] | eight[width:] << np.uint64(8 * width)
@@ -44,168 +52,250 @@ def hashes(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     for offset in [*range(0, length - 8, 8), length - 8]:
         out = (out ^ eight[at + offset]) * np.uint64(0xD6E8FEB86659FD93)
         out ^= out >> np.uint64(32)
-    return out
-
-
-def sampled(size: int) -> np.ndarray:
-    """Positions of the difference cover that have a whole sample string behind them."""
-    at = (np.arange(0, size, PERIOD)[:, None] + np.array(COVER)).ravel()
-    return at[at <= size - SAMPLE]
-
-
-def _dealt(text: np.ndarray, at: np.ndarray, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    values = hashes(text, at, length) if len(at) else np.zeros(0, np.uint64)
-    return values, ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-
-
-def _marked(found, values_bucket: np.ndarray) -> np.ndarray:
-    """The bits that buckets returned, back in the order of a document's positions."""
-    marks = np.zeros(len(values_bucket), bool)
-    order = np.argsort(values_bucket, kind="stable")
-    inside = values_bucket[order]
-    for item in found:
-        a, b = np.searchsorted(inside, (item["bucket"], item["bucket"] + 1))
-        marks[order[a:b]] = np.unpackbits(np.frombuffer(item["bits"], np.uint8), count=b - a).astype(bool)
-    return marks
-
-
-def candidates(text: np.ndarray, found, buckets: int) -> np.ndarray:
-    """Starts of 50-byte strings with a shared sample string at one of their first 31 offsets."""
-    at = sampled(len(text))
-    shared = at[_marked(found, _dealt(text, at, SAMPLE, buckets)[1])]
-    near = np.zeros(len(text) + 1, np.int32)
-    np.add.at(near, np.maximum(shared - PERIOD + 1, 0), 1)
-    np.add.at(near, shared + 1, -1)
-    return np.flatnonzero(np.cumsum(near)[: max(0, len(text) - LENGTH + 1)])
-
-
-def _deal(rows: DataFrame, buckets: int, first: int | None) -> DataFrame:
-    """Hashes by bucket: of samples (``first`` is None), or of candidates found with ``first`` buckets."""
-    kind = np.dtype("<u4") if first is None else np.dtype("<u8")
-
-    def flush(held: list[tuple]) -> pa.RecordBatch:
-        values, to, counts = (np.concatenate(x) for x in zip(*[(v, b, [len(v)]) for _, _, v, b in held]))
-        owner = np.repeat(np.arange(len(held)), counts)
-        order = np.argsort(to, kind="stable")
-        keys, ids = (np.array([h[i] for h in held], np.int64) for i in (0, 1))
-        out = []
-        for part in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
-            if len(part):
-                of, n = np.unique(owner[part], return_counts=True)
-                out.append((int(to[part[0]]), *(x.tobytes() for x in (keys[of], ids[of], n.astype("<i8"), values[part].astype(kind)))))
-        types = (pa.int64(), *[pa.binary()] * 4)
-        columns = zip(*out) if out else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "rows", "ids", "counts", "hashes"])
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, size = [], 0
-            for i in range(batch.num_rows):
-                row, key, data, *found = (c[i].as_py() for c in batch.columns)
-                text = np.frombuffer(data, np.uint8)
-                at = sampled(len(text)) if first is None else candidates(text, found[0], first)
-                held.append((row, key, *_dealt(text, at, SAMPLE if first is None else LENGTH, buckets)))
-                size += len(text)
-                if size >= CHUNK:
-                    yield flush(held)
-                    held, size = [], 0
-            if held:
-                yield flush(held)
+    return out * np.uint64(0x9E3779B97F4A7C15)
 
-    return rows.mapInArrow(dealt, DEALT)
 
+def in_blocks(rows: Iterable[tuple[int, bytes]], size: int) -> Iterator[list[tuple[int, bytes]]]:
+    """Cut rows sorted by id into blocks.
 
-def _sorted_bucket(whole: bool):
-    """Sort one bucket; mark strings of several documents, or those that an earlier document has."""
+    Rows of one id share a block.  If they are too many, they fill blocks that hold
+    no other id, so blocks that start with different ids never share one.
+    """
+    held, filled, alone = [], 0, False
+    for key, text in rows:
+        if held and key != held[-1][0] and (alone or filled >= size):
+            yield held
+            held, filled, alone = [], 0, False
+        elif held and key == held[-1][0] and filled >= size:
+            first = next(i for i, row in enumerate(held) if row[0] == key)
+            yield held[:first] or held
+            held, alone = held[first:] if first else [], not first
+            filled = sum(len(t) for _, t in held)
+        held.append((key, text))
+        filled += len(text)
+    if held:
+        yield held
+
+
+def _packed(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of (id, hash, text) rows; a row without text says that the one like it is a copy."""
+
+    def rows() -> Iterator[tuple[int, bytes]]:
+        copies, of = set(), None
+        for batch in batches:
+            for key, digest, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != of:
+                    copies, of = set(), key
+                if text is None:
+                    copies.add(digest)
+                elif digest not in copies:
+                    yield key, text
+
+    for part, held in enumerate(in_blocks(rows(), block_bytes)):
+        ids, texts = zip(*held)
+        data = b"".join(texts)
+        row = {
+            "low": ids[0],
+            "part": part,
+            "ids": np.array(ids, np.int64).tobytes(),
+            "sizes": np.array([len(t) for t in texts], np.int64).tobytes(),
+            "size": len(data),
+            "packed": pa.compress(data, "zstd", asbytes=True),
+        }
+        yield pa.RecordBatch.from_pylist([row])
+
+
+class Block:
+    """The texts of a block as one array, and the strings in it that others may share."""
+
+    def __init__(self, row: dict):
+        self.key = row["low"], row["part"]
+        self.ids, self.sizes = (np.frombuffer(row[c], np.int64) for c in ("ids", "sizes"))
+        self.text = np.frombuffer(pa.decompress(row["packed"], row["size"], "zstd", asbytes=True), np.uint8)
+        self.stops = np.cumsum(self.sizes)
+
+    def _inside(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions with ``length`` bytes of their own text from there on, and their texts' ids."""
+        text = np.searchsorted(self.stops, at, side="right")
+        whole = at + length <= self.stops[text]
+        return at[whole], self.ids[text[whole]]
+
+    def samples(self, buckets: int) -> Strings:
+        """Strings at the positions of the difference cover."""
+        at = (np.arange(0, len(self.text), PERIOD)[:, None] + np.array(COVER)).ravel()
+        at, ids = self._inside(at[at < len(self.text)], SAMPLE)
+        # 32 bits within a bucket do: a false match only adds a string to compare.
+        return Strings(at, ids, hashes(self.text, at, SAMPLE), buckets, max(0, 32 - buckets.bit_length()))
+
+    def candidates(self, shared: np.ndarray, buckets: int) -> Strings:
+        """Whole strings with a shared sample at one of their first offsets."""
+        near = np.zeros(len(self.text) + 1, np.int32)
+        np.add.at(near, np.maximum(shared - PERIOD + 1, 0), 1)
+        np.add.at(near, shared + 1, -1)
+        at, ids = self._inside(np.flatnonzero(np.cumsum(near[:-1])), LENGTH)
+        return Strings(at, ids, hashes(self.text, at, LENGTH), buckets, 0)
+
+
+class Strings:
+    """Strings of a block by position, and the distinct ones among them in order."""
+
+    def __init__(self, at: np.ndarray, ids: np.ndarray, values: np.ndarray, buckets: int, dropped: int):
+        self.at, self.ids = at, ids
+        self.values, self.first, self.which = np.unique(values >> np.uint64(dropped), return_index=True, return_inverse=True)
+        top = self.values >> np.uint64(32 - dropped)
+        self.bucket = (top * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        # Rows are in order of their ids, so the first position has the smallest.
+        self.later = ids > ids[self.first][self.which]
+
+    def sent(self, key: tuple[int, int]) -> pa.RecordBatch:
+        """One row per bucket.  Steps between sorted values, byte by byte, compress well."""
+        edges = np.flatnonzero(np.diff(self.bucket, prepend=-1, append=-1)) if len(self.bucket) else [0]
+        out = [
+            (int(self.bucket[a]), *key, np.diff(self.values[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes())
+            for a, b in zip(edges, edges[1:])
+        ]
+        return _batch(out, SENT)
+
+    def marked(self, marks: list[dict] | None) -> np.ndarray:
+        """Per position, whether its string's bucket marked it."""
+        found = np.zeros(len(self.values), bool)
+        for mark in marks or []:
+            a, b = np.searchsorted(self.bucket, (mark["bucket"], mark["bucket"] + 1))
+            found[a:b] = np.unpackbits(np.frombuffer(mark["bits"], np.uint8), count=b - a)
+        return found[self.which]
+
+    def shared(self, marks: list[dict] | None) -> np.ndarray:
+        """Positions of strings that another document has, in this block or in others."""
+        here = np.zeros(len(self.values), bool)
+        here[self.which[self.later]] = True
+        return self.at[here[self.which] | self.marked(marks)]
+
+    def repeated(self, marks: list[dict] | None) -> np.ndarray:
+        """Positions of strings that a document with a smaller id has."""
+        return self.at[self.later | self.marked(marks)]
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    fields = [f.split() for f in schema.split(", ")]
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [n for n, _ in fields])
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _sorted_bucket(earlier: bool):
+    """Sort one bucket; mark strings that another block has, or those that an earlier one has."""
 
     def marked(bucket: pd.DataFrame) -> pd.DataFrame:
-        read = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in bucket[name]])
-        rows, ids, counts = (read(name, "<i8") for name in ("rows", "ids", "counts"))
-        values = read("hashes", "<u8" if whole else "<u4")
+        bucket = bucket.sort_values(["low", "part"])
+        read = lambda x: np.cumsum(np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
+        parts = [read(x) for x in bucket["strings"]]
+        counts = np.array([len(p) for p in parts])
+        values = np.concatenate(parts)
+        del parts
         order = np.argsort(values, kind="stable")
-        runs = np.flatnonzero(np.diff(values[order], prepend=~values[order[:1]]))
-        sizes = np.diff(runs, append=len(values))
-        owner = np.repeat(ids, counts)[order]
-        low = np.minimum.reduceat(owner, runs)
-        if whole:
-            hit = owner > np.repeat(low, sizes)
+        new = np.diff(values[order], prepend=~values[order[:1]]) != 0
+        if earlier:
+            low = np.repeat(bucket["low"].to_numpy(), counts)[order]
+            hit = low > low[np.flatnonzero(new)][np.cumsum(new) - 1]
         else:
-            hit = np.repeat(low < np.maximum.reduceat(owner, runs), sizes)
+            hit = ~new | ~np.append(new[1:], True)
         marks = np.zeros(len(values), bool)
         marks[order] = hit
-        stops = np.cumsum(counts)
-        some = np.flatnonzero(np.add.reduceat(marks.astype(np.int64), stops - counts))
-        bits = [np.packbits(marks[stops[i] - counts[i] : stops[i]]).tobytes() for i in some]
-        return pd.DataFrame({"row": rows[some], "bucket": bucket["bucket"].iloc[0], "bits": bits})
+        bits = [np.packbits(m).tobytes() if m.any() else None for m in np.split(marks, np.cumsum(counts)[:-1])]
+        return bucket[["low", "part", "bucket"]].assign(bits=bits).dropna(subset="bits")
 
     return marked
 
 
-def _shared(rows: DataFrame, buckets: int, first: int | None = None) -> DataFrame:
-    """Per row with any marked string: its marks by bucket."""
-    found = _deal(rows, buckets, first).groupBy("bucket").applyInPandas(_sorted_bucket(first is not None), FOUND)
-    return found.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("bucket", "bits")).alias("found"))
+def _with_marks(blocks: DataFrame, sent: DataFrame, earlier: bool, name: str) -> DataFrame:
+    """``blocks`` with what the buckets found out about the strings sent to them."""
+    marks = sent.groupBy("bucket").applyInPandas(_sorted_bucket(earlier), MARKS)
+    of_block = marks.groupBy("low", "part").agg(F.collect_list(F.struct("bucket", "bits")).alias(name))
+    return blocks.join(of_block, ["low", "part"], "left")
 
 
-def cut(text: bytes, starts: np.ndarray) -> tuple[list[tuple[int, int]], bytes]:
-    """The merged spans of the strings at ``starts``, and the bytes outside them."""
-    edge = np.zeros(len(text) + 1, np.int32)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + LENGTH, -1)
-    gone = np.cumsum(edge)[:-1] > 0
-    turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-    return list(zip(turns[::2].tolist(), turns[1::2].tolist())), np.frombuffer(text, np.uint8)[~gone].tobytes()
+def cut(text: bytes, gone: np.ndarray) -> tuple[list[dict], bytes]:
+    """Spans of the bytes that are ``gone``, and the bytes that are not."""
+    if not gone.any():
+        return [], text
+    turns = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    return [{"start": a, "stop": b} for a, b in zip(turns[::2], turns[1::2])], np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = BLOCK,
+    bucket_strings: int = BUCKET,
+) -> DataFrame:
     """id, n_bytes, spans and kept for every row: removed byte spans and the remaining bytes.
 
     A byte goes when a 50-byte string around it also starts in a row with a smaller
-    id; strings are judged on the input.  Rows that repeat an id do not affect each
-    other, and rows without an id take no part.  A NULL text counts as empty; texts
-    under 50 bytes stay whole.  Other columns are not read.  Strings are compared by
-    64-bit hashes inside buckets.
+    id (a whole number); strings are judged on the input.  Rows that repeat an id do
+    not affect each other, and rows without an id take no part.  A NULL text counts
+    as empty; texts under 50 bytes stay whole.  Other columns are not read.  Strings
+    and whole texts are compared by 64-bit hashes.
     """
     rows = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
-    ).withColumn("row", F.xxhash64("id", "text"))
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    first = max(1, -(-size * len(COVER) // PERIOD // BUCKET))
-    sampled_rows = _shared(rows.where("id IS NOT NULL").select("row", "id", "text"), first)
-    # A text without shared samples is done; only the others are carried on.
-    marked = stage(
-        rows.join(sampled_rows, F.col("row") == F.col("_row"), "left").where("found IS NOT NULL").select("row", "id", "text", "found"),
-        "shared",
+        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
+    ).select("id", F.xxhash64("text").alias("hash"), "text")
+    # Of equal texts, all but the first go whole and need no comparison.
+    long_rows = rows.where(F.col("id").isNotNull() & (F.length("text") >= LENGTH)).select("id", "hash", F.length("text").cast("long").alias("size"))
+    firsts = long_rows.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stage(long_rows.join(firsts, "hash").where("id > first").select("id", "hash", "size"), "copies")
+    blocks = stage(
+        rows.where("id IS NOT NULL")
+        .union(copies.select("id", "hash", F.lit(None).cast("binary")))
+        .repartitionByRange("id")
+        .sortWithinPartitions("id", "text")
+        .mapInArrow(lambda batches: _packed(batches, block_bytes), BLOCKS),
+        "blocks",
     )
-    size = marked.agg(F.sum(F.length("text"))).first()[0] or 0
-    second = max(1, -(-size // BUCKET))
-    repeats = _shared(marked, second, first).withColumnRenamed("found", "repeats")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    first = max(1, -(-size * len(COVER) // PERIOD // bucket_strings))
+    # As many buckets as if all strings had to be compared: few of them are, so these stay small.
+    second = max(1, -(-size // (2 * bucket_strings)))
+
+    def send_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            block = Block(row)
+            yield block.samples(first).sent(block.key)
+
+    def send_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            block = Block(row)
+            yield block.candidates(block.samples(first).shared(row["shared"]), second).sent(block.key)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])), pa.binary())
-        for batch in batches:
-            out = []
-            for i in range(batch.num_rows):
-                row, data, found, again = (c[i].as_py() for c in batch.columns)
-                text = np.frombuffer(data, np.uint8)
-                at = candidates(text, found, first)
-                spans, kept = cut(data, at[_marked(again, _dealt(text, at, LENGTH, second)[1])])
-                out.append((row, [{"start": a, "stop": b} for a, b in spans], kept))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["_row", "spans", "kept"])
-
-    changed = (
-        marked.join(repeats, F.col("row") == F.col("_row"))
-        .dropDuplicates(["row"])
-        .select("row", "text", "found", "repeats")
-        .mapInArrow(removed, "_row long, spans array<struct<start: long, stop: long>>, kept binary")
-    )
-    none = F.array().cast("array<struct<start: long, stop: long>>")
-    return rows.join(changed, F.col("row") == F.col("_row"), "left").select(
-        F.col("id").alias(id_col),
-        F.length("text").cast("long").alias("n_bytes"),
-        F.coalesce("spans", none).alias("spans"),
-        F.coalesce("kept", "text").alias("kept"),
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])), pa.binary())
+        for row in _each(batches):
+            block = Block(row)
+            at = block.candidates(block.samples(first).shared(row["shared"]), second).repeated(row["repeated"])
+            edge = np.zeros(len(block.text) + 1, np.int32)
+            np.add.at(edge, at, 1)
+            np.add.at(edge, at + LENGTH, -1)
+            gone = np.cumsum(edge[:-1]) > 0
+            out = [
+                (key, size, *cut(block.text[stop - size : stop].tobytes(), gone[stop - size : stop]))
+                for key, size, stop in zip(*(x.tolist() for x in (block.ids, block.sizes, block.stops)))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["id", "n_bytes", "spans", "kept"])
+
+    sampled = stage(_with_marks(blocks, blocks.mapInArrow(send_samples, SENT), False, "shared"), "sampled")
+    compared = _with_marks(sampled, sampled.mapInArrow(send_candidates, SENT), True, "repeated")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop")))
+    return (
+        compared.mapInArrow(removed, f"id long, n_bytes long, spans {SPANS}, kept binary")
+        .union(copies.select("id", "size", whole, F.lit(b"")))
+        .union(rows.where("id IS NULL").select("id", F.length("text").cast("long"), F.array().cast(SPANS), "text"))
+        .withColumnRenamed("id", id_col)
     )
 
 

@@ -157,11 +157,21 @@ def test_repeated_passages(docs, empty, rows):
             if first[data[k : k + 50]] < i:
                 gone[k : k + 50] = b"\1" * 50
         want[i, len(data), bytes(c for c, g in zip(data, gone) if not g), len(re.findall(b"\1+", gone))] += 1
-    got = repeated_text.remove_repeats(docs).collect()
-    assert Counter((r.doc_id, r.n_bytes, bytes(r.kept), len(r.spans)) for r in got) == want
+    # Also in many small blocks and buckets.
+    for sizes in ({}, {"block_bytes": 200, "bucket_strings": 5000}):
+        got = repeated_text.remove_repeats(docs, **sizes).collect()
+        assert Counter((r.doc_id, r.n_bytes, bytes(r.kept), len(r.spans)) for r in got) == want
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_blocks_keep_ids_apart():
+    ids = [1, 1, 2, 2, 2, 2, 3, 4, 5]
+    blocks = [[key for key, _ in b] for b in repeated_text.in_blocks([(i, b"x" * 10) for i in ids], 20)]
+    assert sum(blocks, []) == ids
+    for a, b in zip(blocks, blocks[1:]):
+        assert a[-1] < b[0] or {*a, *b[:1]} == {a[0]}  # an id goes on only in a block of its own
+
+
 def test_quality_counts(docs, empty, rows):
     def counts(text):
         found, lines = words(text), [x for x in (text or "").split("\n") if words(x)]
