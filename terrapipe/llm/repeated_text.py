@@ -16,6 +16,7 @@ every document costs a bucket no more than one string a block.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapipe.llm.common import read_documents, stage
+from terrapipe.session import new_run_folder
 
 LENGTH = 50
 # For any i and j, both i + d and j + d are in the cover modulo 21 for some d from 0 to 20.
@@ -34,6 +36,8 @@ SAMPLE = LENGTH - PERIOD + 1
 BUCKET = 1 << 22
 # Bytes of text in a block; one longer text is a block of its own.
 BLOCK = 4 << 20
+# Spark allows no more buckets in a table.
+MAX_FILES = 100_000
 
 BLOCKS = "low long, part long, ids binary, sizes binary, size long, packed binary"
 SENT = "bucket long, low long, part long, strings binary"
@@ -100,7 +104,7 @@ def _packed(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
             "ids": np.array(ids, np.int64).tobytes(),
             "sizes": np.array([len(t) for t in texts], np.int64).tobytes(),
             "size": len(data),
-            "packed": pa.compress(data, "zstd", asbytes=True),
+            "packed": pa.Codec("zstd", compression_level=3).compress(data, asbytes=True),
         }
         yield pa.RecordBatch.from_pylist([row])
 
@@ -213,11 +217,22 @@ def _sorted_bucket(earlier: bool):
     return marked
 
 
-def _with_marks(blocks: DataFrame, sent: DataFrame, earlier: bool, name: str) -> DataFrame:
-    """``blocks`` with what the buckets found out about the strings sent to them."""
+def _marks(sent: DataFrame, earlier: bool, name: str) -> DataFrame:
+    """Per block, what the buckets found out about the strings that it sent them."""
     marks = sent.groupBy("bucket").applyInPandas(_sorted_bucket(earlier), MARKS)
-    of_block = marks.groupBy("low", "part").agg(F.collect_list(F.struct("bucket", "bits")).alias(name))
-    return blocks.join(of_block, ["low", "part"], "left")
+    return stage(marks.groupBy("low", "part").agg(F.collect_list(F.struct("bucket", "bits")).alias(name)), name)
+
+
+def _stage_blocks(blocks: DataFrame, text_bytes: int, block_bytes: int) -> DataFrame:
+    """Write the blocks as a bucketed table, so that joins with their marks leave the texts in place."""
+    spark, name = blocks.sparkSession, f"text_blocks_{uuid4().hex}"
+    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(MAX_FILES, text_bytes // (16 * block_bytes)))
+    path = new_run_folder(spark, "blocks")
+    blocks.write.format("parquet").bucketBy(files, "low", "part").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    # Once resolved, the table needs no name any more; its files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def cut(text: bytes, gone: np.ndarray) -> tuple[list[dict], bytes]:
@@ -250,13 +265,15 @@ def remove_repeats(
     long_rows = rows.where(F.col("id").isNotNull() & (F.length("text") >= LENGTH)).select("id", "hash", F.length("text").cast("long").alias("size"))
     firsts = long_rows.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = stage(long_rows.join(firsts, "hash").where("id > first").select("id", "hash", "size"), "copies")
-    blocks = stage(
+    text_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = _stage_blocks(
         rows.where("id IS NOT NULL")
         .union(copies.select("id", "hash", F.lit(None).cast("binary")))
         .repartitionByRange("id")
         .sortWithinPartitions("id", "text")
         .mapInArrow(lambda batches: _packed(batches, block_bytes), BLOCKS),
-        "blocks",
+        text_bytes,
+        block_bytes,
     )
     size = blocks.agg(F.sum("size")).first()[0] or 0
     first = max(1, -(-size * len(COVER) // PERIOD // bucket_strings))
@@ -288,8 +305,9 @@ def remove_repeats(
             ]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["id", "n_bytes", "spans", "kept"])
 
-    sampled = stage(_with_marks(blocks, blocks.mapInArrow(send_samples, SENT), False, "shared"), "sampled")
-    compared = _with_marks(sampled, sampled.mapInArrow(send_candidates, SENT), True, "repeated")
+    key = ["low", "part"]
+    sampled = blocks.join(_marks(blocks.mapInArrow(send_samples, SENT), False, "shared"), key, "left")
+    compared = sampled.join(_marks(sampled.mapInArrow(send_candidates, SENT), True, "repeated"), key, "left")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop")))
     return (
         compared.mapInArrow(removed, f"id long, n_bytes long, spans {SPANS}, kept binary")
