@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from terrapipe.plans import weather, weather_reports as reports
 from terrapipe.schemas import PLACES, WEATHER_RESPONSES, WEATHER_ROWS
+from terrapipe.sources.bronze import init_bronze
 
 from oracle import assert_same
 
@@ -157,3 +158,33 @@ def test_monthly_extremes_by_hand(spark):
         ("a", "2024-02"): (None, None, None, None, None, None),
         (None, "2024-01"): (d(2024, 1, 2), 10.0, d(2024, 1, 2), 1.0, d(2024, 1, 2), 2.0),
     }
+
+
+def test_load_from_places_into_empty_bronze(spark, scratch):
+    places = spark.createDataFrame(
+        [("a", "A", "rj", "sudeste", 1.5, -2.0), ("a", "A", "rj", "sudeste", 1.0, 9.0), ("b", "B", "rj", "sul", None, 1.0)],
+        "location_key string, city string, state string, region string, latitude double, longitude double",
+    )
+
+    def answer(status):
+        # A made-up body in place of the weather service's.
+        body = (
+            b'{"daily": {"time": ["2024-03-01"], "temperature_2m_max": [30.5], '
+            b'"temperature_2m_min": [20.0], "precipitation_sum": [null]}}'
+        )
+        return lambda url: (status if "latitude=1.5&" in url else 404, body, None)
+
+    def load(places, status, run):
+        at = dt.datetime(2024, 3, 2)
+        return weather.load_weather(
+            spark, places, f"{scratch}/bronze", f"{scratch}/{run}", at, at.date(), transport=answer(status)
+        )
+
+    init_bronze(spark.createDataFrame([], WEATHER_ROWS), f"{scratch}/bronze")
+    want = [(dt.date(2024, 3, 1), "a", 1.5, -2.0, 30.5, 20.0, None, "open-meteo", dt.datetime(2024, 3, 2))]
+    assert [tuple(r) for r in load(places, 200, "first").select(*WEATHER_ROWS.names).collect()] == want
+    with pytest.raises(RuntimeError, match="invalid_responses"):
+        load(places, 503, "second")
+    assert [tuple(r) for r in load(places, 200, "third").select(*WEATHER_ROWS.names).collect()] == want
+    with pytest.raises(RuntimeError, match="no place"):
+        load(places.where("latitude IS NULL"), 200, "fourth")
