@@ -123,16 +123,17 @@ def _cell(position: str) -> Column:
 def candidate_rows(
     cells: DataFrame,
     layouts: DataFrame,
-    state: str = STATE,
-    city: str = CITY,
+    state: str | None = STATE,
+    city: str | None = CITY,
     tokens: Sequence[str] = PRODUCT_TOKENS,
     as_of: dt.date = AS_OF,
     date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Rows below the header of every usable sheet that name the place and a fuel.
 
-    Carries the raw date and price texts, the parsed week date and price
-    (NULL when unreadable) and the fuel label.
+    Carries the place, the raw date and price texts, the parsed week date and price
+    (NULL when unreadable) and the fuel label.  Without ``state`` or ``city``, every
+    one that is named counts.
     """
     usable = layouts.where("usable").select(
         "file", "sheet_idx", "header_row", *LAYOUT_RULES.keys()
@@ -143,9 +144,10 @@ def candidate_rows(
     fuel = F.lit(False)
     for t in tokens:
         fuel = fuel | product.contains(t)
-    kept = body.where(
-        (clean_label(_cell("state_pos")) == state) & (clean_label(_cell("city_pos")) == city) & fuel
-    )
+    names = {"state": clean_label(_cell("state_pos")), "city": clean_label(_cell("city_pos"))}
+    kept = body.where(fuel)
+    for name, wanted in (("state", state), ("city", city)):
+        kept = kept.where(names[name] != "" if wanted is None else names[name] == wanted)
     raw_date = (
         F.when(F.col("end_pos").isNotNull(), _cell("end_pos"))
         .when(F.col("start_pos").isNotNull(), _cell("start_pos"))
@@ -164,19 +166,20 @@ def candidate_rows(
         week_date.alias("week_date"),
         plain_decimal(_cell("price_pos")).alias("price"),
         label.alias("product"),
+        *[value.alias(name) for name, value in names.items()],
     )
 
 
-def price_sheet_rows(candidates: DataFrame) -> DataFrame:
+def price_sheet_rows(candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed price rows of the least sheet per file that still holds rows after cleaning.
 
-    Only the rows of one place meet per file, so the window over a file is small
-    and the cells are parsed once.
+    A window over a file holds at most the rows of that workbook, and the cells are
+    parsed once.  ``keep`` names further columns to carry.
     """
     good = candidates.where(F.col("week_date").isNotNull() & F.col("price").isNotNull())
     first = F.min("sheet_idx").over(Window.partitionBy("file"))
     return good.withColumn("_first", first).where(F.col("sheet_idx") == F.col("_first")).select(
-        "file", "sheet_idx", "row_idx", "week_date", "product", "price"
+        "file", "sheet_idx", "row_idx", "week_date", "product", "price", *keep
     )
 
 
@@ -224,6 +227,23 @@ def workbook_prices(
     return weekly_prices(rows, ingested_at, location_key)
 
 
+def city_prices(cells: DataFrame, as_of: dt.date = AS_OF, tokens: Sequence[str] = PRODUCT_TOKENS) -> DataFrame:
+    """Weekly mean price of each fuel in every surveyed city, with the number of samples.
+
+    Where several workbooks cover the same week, city and fuel, the one with the
+    greatest name counts.
+    """
+    candidates = candidate_rows(cells, sheet_layouts(cells), None, None, tokens, as_of)
+    keys = [F.col("week_date").alias("date"), "state", "city", "product"]
+    means = price_sheet_rows(candidates, ["state", "city"]).groupBy("file", *keys).agg(
+        F.avg("price").alias("price"), F.count("*").alias("samples")
+    )
+    latest = F.max(F.struct("file", "price", "samples")).alias("_latest")
+    return means.groupBy("date", "state", "city", "product").agg(latest).select(
+        "date", "state", "city", "product", "_latest.price", "_latest.samples", "_latest.file"
+    )
+
+
 def file_rejects(cells: DataFrame, prices: DataFrame) -> DataFrame:
     """Files with cell rows but no weekly price row: their workbook holds no usable sheet."""
     files = cells.select("file").distinct()
@@ -276,6 +296,12 @@ def workbooks_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices
 
 
+def weekly_prices_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean prices of gasoline and ethanol in all cities, from every sheet of every workbook."""
+    apply_session_defaults(spark)
+    return city_prices(scan_table(spark, data_dir, "sheet_cells"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------

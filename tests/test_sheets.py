@@ -69,6 +69,20 @@ def test_hand_workbook(spark):
                    ("f.xlsx", dt.date(2024, 3, 9), "etanol"): 4.25}
 
 
+def test_all_cities(spark):
+    later = [["2024-03-03", "2024-03-09", "RJ", "niterói ", "GASOLINA", "5.0", "7.5"],
+             ["2024-03-03", "2024-03-09", "RJ", " ", "GASOLINA", "5.0", "1.0"],
+             ["2024-03-03", "2024-03-09", None, "NITERÓI", "GASOLINA", "5.0", "1.0"]]
+    rows = workbook() + workbook(body=later, file="g.xlsx", sheet=9, header_row=200, extra_valid_sheet=False)
+    got = {tuple(r)[1:] for r in sheets.city_prices(spark.createDataFrame(rows, SHEET_CELLS)).collect()}
+    assert got == {
+        ("RJ", "RIO DE JANEIRO", "gasolina", 5.75, 2, "f.xlsx"),
+        ("RJ", "RIO DE JANEIRO", "etanol", 4.25, 1, "f.xlsx"),
+        ("RIO DE JANEIRO", "RIO DE JANEIRO", "gasolina", 8.0, 1, "f.xlsx"),
+        ("RJ", "NITERÓI", "gasolina", 7.5, 1, "g.xlsx"),
+    }
+
+
 def drop_column(name):
     i = HEADER.index(name)
     return [c for j, c in enumerate(HEADER) if j != i], [[c for j, c in enumerate(r) if j != i] for r in BODY]
