@@ -33,7 +33,9 @@ def test_region_report(spark, sf001, odd):
         rows = regions.region_monthly_report(spark, folder).collect()
         got = {tuple(r)[:2]: tuple(r)[2:] for r in rows}
         assert len(rows) == len(got) and got.keys() == want.keys()
-        assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)
+        for key, values in want.items():
+            for a, b in zip(got[key], values, strict=True):
+                assert a == b if a is None or b is None else a == pytest.approx(b, rel=1e-12)
 
 
 def test_values_that_return_are_a_new_version(spark):
