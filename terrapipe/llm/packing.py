@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapipe.llm.common import read_documents
+from terrapipe.llm.token_counts import load
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -57,6 +58,19 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of ``text``, whose special tokens count as such.
+
+    The fast encoder's pattern search gives up on white space of about a million
+    characters in a row; the tokenizer itself then encodes the text.
+    """
+    encoder = byte_encoder(path)
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load(path).encode(text, add_special_tokens=False).ids, "<u4")
+
+
 class OpenSequences:
     """Open sequences in a bitset keyed by free space, at most ``limit`` of them."""
 
@@ -113,13 +127,12 @@ def pack(
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoder(tokenizer).encode_to_numpy
         sequences, first = OpenSequences(capacity, open_sequences), TaskContext.get().partitionId() << 33
         for batch in batches:
             rows, held = [], 0
             kind = batch.schema.field(0).type
             for key, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", tokenizer), end_id).astype("<u4")
                 stop = (len(ids) - 1) % capacity + 1
                 start = piece = 0
                 while start < len(ids):

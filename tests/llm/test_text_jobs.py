@@ -126,6 +126,16 @@ def test_packing_round_trip(docs, empty, rows):
     assert packing.pack(empty, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_packing_takes_long_white_space(spark):
+    texts = ["a" + " " * 1_200_000 + "b<|endoftext|>", "\n" * 1_200_000, "short"]
+    encode = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    got = defaultdict(bytes)
+    for r in packing.pack(frame(spark, [(i, t, None, None) for i, t in enumerate(texts)]), tokenizer("byte_bpe_50k.json")).orderBy("piece").collect():
+        got[r.doc_id] += r.ids
+    for i, t in enumerate(texts):
+        assert np.frombuffer(got[i], "<u4").tolist() == encode.encode(t, add_special_tokens=False).ids + [0]
+
+
 def test_fullest_sequence_closes_first():
     bins = packing.OpenSequences(10, 2)
     assert [bins.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
