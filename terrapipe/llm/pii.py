@@ -57,7 +57,8 @@ _PLAIN_TABLE = str.maketrans(_PLAIN)
 _DISGUISED = re.compile("[" + "".join(map(re.escape, _PLAIN)) + "]")
 
 _WORD = "|".join(DIGIT_WORDS)
-_POINT = r"\s*[\[({]\s*(?:dot|point)\s*[\])}]\s*|\s+dot\s+"
+_POINT = r"\s*[\[({<]\s*(?:dot|point)\s*[\])}>]\s*|\s+dot\s+"
+_AT = r"[\[({<]\s*at\s*[\])}>]"
 # Three or more digits, of which one at least is a word: "four one 5-six".
 _SPELLED = re.compile(
     rf"(?<![A-Za-z0-9])(?:plus\s+)?(?:(?:{_WORD}|[0-9])(?:{_POINT}|[ .-]{{0,2}})){{2,}}(?:{_WORD}|[0-9]+)(?![A-Za-z])",
@@ -67,12 +68,19 @@ _SPELLED_PART = re.compile(rf"({_WORD})|(plus\s+)|({_POINT})|([0-9]+)|(\s+)|([.-
 _HAS_WORD = re.compile(rf"{_WORD}", re.IGNORECASE)
 # name at host dot org, name [at] host.org, name@host (dot) org
 _MAIL = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:(\s*[\[({{]\s*at\s*[\])}}]\s*)|(\s+at\s+)|(\s*@\s*))"
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:(\s*{_AT}\s*)|(\s+at\s+)|(\s*@\s*))"
     rf"[A-Za-z0-9-]{{1,63}}(?:(?:{_POINT}|\.)[A-Za-z0-9-]{{1,63}}){{1,8}}",
     re.IGNORECASE,
 )
 _POINTS = re.compile(_POINT, re.IGNORECASE)
-_HINT = re.compile(rf"\bdot\b|\bpoint\b|[\[({{]\s*at\s*[\])}}]|(?:{_WORD})[ .-]{{1,2}}(?:{_WORD}|[0-9])", re.IGNORECASE)
+_HINT = re.compile(
+    rf"\bdot\b|\bpoint\b|{_AT}|\bat\s+[A-Za-z0-9-]+\.[A-Za-z0-9]|(?:{_WORD})[ .-]{{1,2}}(?:{_WORD}|[0-9])", re.IGNORECASE
+)
+# What tells a mailbox from a word before "at": john.doe, jane_d, j5, or "contact: sales".
+_MAILBOX = re.compile(r"(?=.*[A-Za-z])(?=.*[._0-9])[A-Za-z0-9_](?:.*[A-Za-z0-9_])?")
+_INTRODUCED = re.compile(r"\b(?:(?:e-?)?mail(?:to)?|contact|write)(?:\s+(?:to|is|address))*(?:\s*:\s*|\s+)\Z", re.IGNORECASE)
+_NO_MAILBOX = {*"me us him her them you it one someone form page details address addresses server list".split()}
+_NAMED_HOST = re.compile(r".*\.(?:[A-Za-z]{2,}|xn--[A-Za-z0-9-]+)", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:
@@ -156,18 +164,32 @@ def _spelled_edits(text: str) -> Iterator[tuple[int, int, str]]:
                     yield *p.span(), DIGIT_WORDS[word.lower()] if word else "+" if plus else "." if point else ""
 
 
+def _is_mailbox(text: str, start: int, stop: int) -> bool:
+    name = text[start:stop]
+    if _MAILBOX.fullmatch(name):
+        return True
+    return name.lower() not in _NO_MAILBOX and bool(_INTRODUCED.search(text[max(0, start - 40) : start]))
+
+
 def _mail_edits(text: str) -> Iterator[tuple[int, int, str]]:
     """Disguised "at" to @ and "dot" to a dot, where they form an address.
 
-    A bare word "at" counts only before a host whose dots are spelled out, so
-    that "look at example.org" stays as it is.
+    A bare word "at" counts before a host whose dots are spelled out, and before a
+    plain host if a mailbox name precedes it, so that "look at example.org" stays
+    as it is.
     """
-    for m in _MAIL.finditer(text):
-        host = max(m.end(1), m.end(2), m.end(3))
+    at = 0
+    while m := _MAIL.search(text, at):
+        sign, host = max(m.start(1), m.start(2), m.start(3)), max(m.end(1), m.end(2), m.end(3))
         points = [p.span() for p in _POINTS.finditer(text, host, m.end())]
-        if m.group(1) or points:
-            yield max(m.start(1), m.start(2), m.start(3)), host, "@"
+        bare = m.group(2) and _NAMED_HOST.fullmatch(text, host, m.end()) and _is_mailbox(text, m.start(), sign)
+        if m.group(1) or points or bare:
+            yield sign, host, "@"
             yield from ((*p, ".") for p in points)
+            at = m.end()
+        else:
+            # In "me at john.doe at example.org" the first host is a name.
+            at = host if m.group(2) else m.end()
 
 
 def find_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:

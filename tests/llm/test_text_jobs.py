@@ -268,6 +268,11 @@ def test_plain_spans_equal_the_patterns(text):
     ("ask john.doe at example dot com now", "email", "john.doe at example dot com"),
     ("write j [at] mail(dot)example.org", "email", "j [at] mail(dot)example.org"),
     ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
+    ("ask john.doe at example.com now", "email", "john.doe at example.com"),
+    ("ask john.doe AT example.com now", "email", "john.doe AT example.com"),
+    ("ask me at john_d at example.com", "email", "john_d at example.com"),
+    ("contact: sales at example.com", "email", "sales at example.com"),
+    ("john.doe<at>example.com", "email", "john.doe<at>example.com"),
     ("１９２.168.0.１", "ip", "１９２.168.0.１"),
     ("call plus one five five five zero one two three four five six", "phone",
      "plus one five five five zero one two three four five six"),
@@ -277,7 +282,8 @@ def test_disguised_spans_lie_in_the_source(text, kind, hidden):
     assert (kind, hidden) in spans and hidden not in pii.redact_text(text)
 
 
-@pytest.mark.parametrize("text", ["look at example.com", "one two three four", "at 10 dot com", "", "no data here"])
+@pytest.mark.parametrize("text", [
+    "look at example.com", "contact us at example.com", "version 2.0 at example.com", "one two three four", "at 10 dot com", "", "no data here"])
 def test_ordinary_text_is_left_alone(text):
     assert pii.redact_text(text) == text
 
