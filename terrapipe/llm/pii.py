@@ -33,8 +33,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Cyrillic and Greek letters that look like Latin ones.
-LOOK_ALIKES = dict(zip("аеорсухікѕјԁԛԝвмнтАВЕКМНОРСТХІЅЈοανΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-                       "aeopcyxiksjdqwbmhtABEKMHOPCTXISJoavABEZHIKMNOPTYX"))
+LOOK_ALIKES = dict(zip("аеорсухікѕјԁԛԝвмнтһӏгѵүАВЕКМНОРСТХІЅЈӀԌԚԜҮѴοανρικυτεγσχηωϳΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹͿ",
+                       "aeopcyxiksjdqwbmhthlrvyABEKMHOPCTXISJIGQWYVoavpikuteyoxnwjABEZHIKMNOPTYXCJ"))
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
@@ -42,19 +42,22 @@ DIGIT_WORDS = {
 
 
 def _disguised_characters() -> dict[str, str]:
-    """Look-alike letters, full-width ASCII and the decimal digits of all scripts."""
+    """Look-alike and styled letters, full-width ASCII and the decimal digits of all scripts."""
     table = dict(LOOK_ALIKES)
     table.update((chr(c + 0xFEE0), chr(c)) for c in range(0x21, 0x7F))
     for c in range(0x80, 0x20000):
         digit = unicodedata.decimal(chr(c), None)
+        letter = unicodedata.normalize("NFKC", chr(c))
         if digit is not None:
             table.setdefault(chr(c), str(digit))
+        elif len(letter) == 1 and letter.isascii() and letter.isalpha():
+            table.setdefault(chr(c), letter)
+        elif letter in LOOK_ALIKES:  # styled Greek letters
+            table.setdefault(chr(c), LOOK_ALIKES[letter])
     return table
 
 
-_PLAIN = _disguised_characters()
-_PLAIN_TABLE = str.maketrans(_PLAIN)
-_DISGUISED = re.compile("[" + "".join(map(re.escape, _PLAIN)) + "]")
+_PLAIN_TABLE = str.maketrans(_disguised_characters())
 
 _WORD = "|".join(DIGIT_WORDS)
 _POINT = r"\s*[\[({<]\s*(?:dot|point)\s*[\])}>]\s*|\s+dot\s+"
@@ -201,9 +204,9 @@ def find_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple
     text = text or ""
     plain = {kind: list(find(text)) for kind, find in FINDERS.items()}
     further: dict[str, set[Span]] = {kind: set() for kind in KINDS}
-    even = text if text.isascii() or not _DISGUISED.search(text) else text.translate(_PLAIN_TABLE)
+    even = text if text.isascii() else text.translate(_PLAIN_TABLE)
     steps = []
-    if even is not text:
+    if even != text:
         steps.append(_Rewrite(even, []))
     if _HINT.search(even):
         for edits in (list(_spelled_edits(even)), list(_mail_edits(even))):

@@ -273,6 +273,9 @@ def test_plain_spans_equal_the_patterns(text):
     ("ask me at john_d at example.com", "email", "john_d at example.com"),
     ("contact: sales at example.com", "email", "sales at example.com"),
     ("john.doe<at>example.com", "email", "john.doe<at>example.com"),
+    ("jo@ρικυτε.com", "email", "jo@ρικυτε.com"),
+    ("jo@һӏ.com", "email", "jo@һӏ.com"),
+    ("jo@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝖼𝗈𝗆", "email", "jo@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝖼𝗈𝗆"),
     ("１９２.168.0.１", "ip", "１９２.168.0.１"),
     ("call plus one five five five zero one two three four five six", "phone",
      "plus one five five five zero one two three four five six"),
