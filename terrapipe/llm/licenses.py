@@ -1,7 +1,7 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
 A paragraph is described by the word n-grams around the words that licence
-notices share, such as "licensed" or "permission".  A logistic regression over
+notices share, such as "licensed" or "permission", and around licence names.  A logistic regression over
 them names the licence family or an unknown one, and a comparison with the
 family's own notices confirms it.  Scoring uses built-in functions and models only.
 """
@@ -26,22 +26,32 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "SPDX-License-Identifier: Apache-2.0",
+        "Distributed under Apache 2.0.",
+        "Released under Apache-2.0.",
     ),
     "bsd": (
         "Released under the BSD License.",
         "Licensed under the BSD 3-Clause License.",
+        "Distributed under the BSD 3-Clause terms.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ),
     "cc-by": (
         "Licensed under CC BY 4.0.",
+        "CC BY 4.0",
+        "Creative Commons Attribution 4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     "cc-by-sa": (
         "Licensed under CC BY-SA 4.0.",
+        "CC BY-SA 4.0",
+        "CC BY-SA 3.0",
+        "Creative Commons Attribution-ShareAlike 4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
     "gpl": (
@@ -49,16 +59,22 @@ NOTICES = {
         "Licensed under the GNU General Public License, version 2.",
         "You should have received a copy of the GNU General Public License along with this program.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Distributed under the GPLv3.",
+        "Distributed under the GPLv2.",
+        "Released under the GNU GPL, version 3.",
     ),
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
+        "Distributed under the MIT terms.",
+        "Released under MIT.",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "Distributed under the MPL 2.0.",
     ),
 }
 # Sentences with the same words that name no licence above; they train the unknown class.
@@ -76,10 +92,16 @@ OTHER_SENTENCES = (
     "The license fee is due each year.",
     "The restaurant is fully licensed.",
     "The redistribution of land took years.",
+    "The GPL was the topic of the talk.",
+    "BSD is a family of operating systems.",
+    "Creative Commons is an organisation.",
 )
 UNKNOWN = "unknown"
-# Beginnings of the words that a notice cannot do without.
-MARKERS = ("licens", "licenc", "permission", "redistribut")
+# Parts of words and names of which a notice has one at least.
+MARKERS = (
+    "licens", "licenc", "permission", "redistribut", "creative commons", "creativecommons", "cc by", "cc-by", "gpl",
+    "spdx", "apache-2.0", "apache 2.0", "bsd", "under mit", "under the mit", "mozilla public", "mpl 2.0", "mpl-2.0",
+)
 LONGEST_GRAM = 4
 # Share of a notice's word pairs that a paragraph needs to confirm its family.
 CONFIRMED_FROM = 0.6

@@ -238,6 +238,16 @@ def test_licenses(spark, docs, empty):
     assert licenses.find_licenses(docs).count() == licenses.find_licenses(empty).count() == 0
 
 
+def test_licenses_named_without_the_word(spark):
+    texts = {
+        1: ("(c) 2021 Jane Doe, CC BY-SA 4.0", "cc-by-sa"), 2: ("Distributed under the GPLv3", "gpl"),
+        3: ("Released under Apache-2.0", "apache-2.0"), 4: ("Photo: Creative Commons Attribution 4.0", "cc-by"),
+        5: ("The GPL is old", "unknown"),
+    }
+    found = licenses.find_licenses(frame(spark, [(i, t, None, None) for i, (t, _) in texts.items()])).collect()
+    assert {(r.doc_id, r.family, r.confirmed) for r in found} == {(i, f, f != "unknown") for i, (_, f) in texts.items()}
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
