@@ -8,6 +8,7 @@ family's own notices confirms it.  Scoring uses built-in functions and models on
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -103,8 +104,13 @@ MARKERS = (
     "spdx", "apache-2.0", "apache 2.0", "bsd", "under mit", "under the mit", "mozilla public", "mpl 2.0", "mpl-2.0",
 )
 LONGEST_GRAM = 4
+_WORDS = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 # Share of a notice's word pairs that a paragraph needs to confirm its family.
 CONFIRMED_FROM = 0.6
+# A line that goes on in the next: of a usual width and without the end of a sentence.
+_WRAPPED = r"[^\n]{29,119}[^\s.!?:][ \t\r]*\n"
+_LINES_BEFORE = rf"(?<![^\n])(?:{_WRAPPED})*\z"
+_LINES_FROM = rf"\A(?:{_WRAPPED}(?=[^\n]*[A-Za-z0-9]))*[^\n]*"
 
 
 def _has_marker(text: Column) -> Column:
@@ -112,7 +118,7 @@ def _has_marker(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z0-9]+(?:[.-][a-z0-9]+)*)"))
+    return F.regexp_extract_all(F.lower(text), F.lit(f"({_WORDS})"))
 
 
 def _grams(words: Column, n: int) -> Column:
@@ -127,6 +133,42 @@ def _marked_grams(words: Column) -> Column:
     return let(words, lambda w: F.filter(F.concat(*[_grams(w, n) for n in range(1, LONGEST_GRAM + 1)]), _has_marker))
 
 
+def _complete(text: Column) -> Column:
+    """Whether a text holds all word pairs of some notice."""
+    notices = []
+    for notice in (n for texts in NOTICES.values() for n in texts):
+        found = re.findall(_WORDS, notice.lower())
+        if len(found) > 1:
+            notices.append(F.split(F.lit("|".join(map(" ".join, zip(found, found[1:])))), "[|]"))
+    return let(
+        _grams(_words(text), 2),
+        lambda mine: F.exists(F.array(*notices), lambda notice: F.size(F.array_except(notice, mine)) == 0),
+    )
+
+
+def _marked_lines(text: Column) -> Column:
+    """Number and text of each line with a marker, and ``judged``: the line with those it is wrapped with.
+
+    A line that is a complete notice is judged alone, so that lists of notices stay apart.
+    """
+
+    def marked(lines: Column) -> Column:
+        def near(i: Column, first: int, stop: int) -> Column:
+            return F.array_join(F.array(*[F.get(lines, i + k) for k in range(first, stop)]), "\n")
+
+        def judged(line: Column) -> Column:
+            before = F.regexp_extract(F.concat(near(line["i"], -2, 0), F.lit("\n")), _LINES_BEFORE, 0)
+            return F.concat(before, F.regexp_extract(near(line["i"], 0, 5), _LINES_FROM, 0))
+
+        numbered = F.transform(lines, lambda line, i: F.struct(i.alias("i"), line.alias("text")))
+        return F.transform(
+            F.filter(numbered, lambda line: _has_marker(F.lower(line["text"]))),
+            lambda line: F.struct(line["i"].alias("paragraph"), line["text"].alias("text"), judged(line).alias("judged")),
+        )
+
+    return let(F.split(text, "\n"), marked)
+
+
 def _literal_rows(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
     items = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("text")) for f, t in rows])
     return spark.range(1).select(F.inline(items))
@@ -161,7 +203,8 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per paragraph with licence wording: id, paragraph, text, family, probability, similarity, confirmed.
 
-    Paragraphs are the lines of a text, counted from 0.  ``family`` is "unknown"
+    Paragraphs are the lines of a text, counted from 0.  A line that is part of a
+    wrapped notice is judged together with its neighbours.  ``family`` is "unknown"
     where no family is likely enough.  ``similarity`` is the largest share of a
     notice's word pairs that the paragraph has; ``confirmed`` tells whether it is
     high enough.  Texts without any marker word, empty and NULL ones included, give
@@ -174,9 +217,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     paragraphs = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("whole"))
         .where(_has_marker(F.lower("whole")))
-        .select("id", F.posexplode(F.split("whole", "\n")).alias("paragraph", "text"))
-        .where(_has_marker(F.lower("text")))
-        .withColumn("words", _words(F.col("text")))
+        .select("id", F.inline(_marked_lines(F.col("whole"))))
+        .withColumn("alone", (F.col("judged") == F.col("text")) | _complete(F.col("text")))
+        .withColumn("words", _words(F.when(F.col("alone"), F.col("text")).otherwise(F.col("judged"))))
         .withColumn("grams", _marked_grams(F.col("words")))
     )
     scored = classifier.transform(paragraphs).withColumn("each", F.slice(vector_to_array("probability"), 2, len(names)))

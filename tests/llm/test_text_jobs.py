@@ -248,6 +248,18 @@ def test_licenses_named_without_the_word(spark):
     assert {(r.doc_id, r.family, r.confirmed) for r in found} == {(i, f, f != "unknown") for i, (_, f) in texts.items()}
 
 
+def test_wrapped_licenses(spark):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions\nare met:\n"
+    )
+    gpl = "# You should have received a copy of the GNU General Public\n# License along with this program."
+    several = "Licensed under the Mozilla Public License 2.0\nReleased under the MIT License"
+    rows = [(i, t, None, None) for i, t in enumerate([bsd, gpl, several])]
+    found = licenses.find_licenses(frame(spark, rows)).where("confirmed").collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} >= {(0, 0, "bsd"), (1, 1, "gpl"), (2, 0, "mpl"), (2, 1, "mit")}
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
