@@ -297,7 +297,7 @@ def workbooks_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_prices_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly mean prices of gasoline and ethanol in all cities, from every sheet of every workbook."""
+    """Weekly mean prices of gasoline and ethanol in all cities, from the first sheet with prices of every workbook."""
     apply_session_defaults(spark)
     return city_prices(scan_table(spark, data_dir, "sheet_cells"))
 
