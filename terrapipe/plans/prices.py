@@ -168,11 +168,13 @@ class FeedRun:
     ``links`` (the page links of the latest pages, without eligibility) and
     ``weekly`` (weekly prices per workbook) may be passed in when another run
     over the same pages already computed them; neither depends on the state.
+    ``place`` names what is surveyed: ``state``, ``city``, fuel ``tokens`` and
+    ``location_key``, each with the default of :func:`sheets.workbook_prices`.
     """
 
     def __init__(self, pages, state, cells, as_of=AS_OF, ingested_at=INGESTED_AT,
                  lookback_weeks=LOOKBACK_WEEKS, base=BASE_URL, weekly=None, links=None, max_links=None,
-                 search_rows=None):
+                 search_rows=None, place=None):
         self.pages = pages
         self.as_of, self.ingested_at = as_of, ingested_at
         self.source_cells = cells
@@ -184,6 +186,7 @@ class FeedRun:
         self.page_links = links
         self._weekly = weekly
         self._search_rows = search_rows
+        self._place = place or {}
         self._derive()
 
     def _derive(self) -> None:
@@ -195,7 +198,8 @@ class FeedRun:
         self.cells = self.source_cells.join(wanted, "file", "left_semi")
         self.weekly = self._weekly
         if self.weekly is None:
-            self.weekly = sheets.workbook_prices(self.cells, self.as_of, self.ingested_at, self._search_rows)
+            self.weekly = sheets.workbook_prices(
+                self.cells, self.as_of, self.ingested_at, self._search_rows, **self._place)
         self.picks = pick_files(self.links, self.weekly)
 
     def freeze(self, root: str) -> "FeedRun":
@@ -301,6 +305,7 @@ def load_prices(
     updated_at: dt.datetime = UPDATED_AT,
     monotonic: bool = False,
     tag: str = "",
+    base: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Stage the batch, merge it into bronze prices, then write the new load state.
 
@@ -309,11 +314,11 @@ def load_prices(
     Returns (new bronze prices, new load state).
     """
     staged = overwrite_staging(batches, f"{root}/_stg_prices_load{tag}")
-    upsert_bronze(spark, bronze_path, collapse_batches(staged), PRICE_KEYS, PRICE_UPDATES, "price_rows")
+    upsert_bronze(spark, bronze_path, collapse_batches(staged), PRICE_KEYS, PRICE_UPDATES, "price_rows", base=base)
     new_state = advance_state(state, batch_dates(staged), run.cutoffs, updated_at, monotonic)
     state_path = f"{root}/load_state{tag}"
     new_state.write.mode("overwrite").parquet(state_path)
-    return read_bronze(spark, bronze_path, "price_rows"), scan_path(spark, state_path, "load_state")
+    return read_bronze(spark, bronze_path, "price_rows", base), scan_path(spark, state_path, "load_state")
 
 
 def report_run_failures(run: FeedRun, path: str) -> None:
@@ -409,37 +414,40 @@ def price_feed_status(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 def _start(spark, data_dir, label):
     pages, state, cells = _inputs(spark, data_dir)
     root = new_run_folder(spark, label)
-    bronze_path = f"{root}/bronze_prices_daily"
-    init_bronze(scan_table(spark, data_dir, "price_rows"), bronze_path)
-    return pages, state, cells, root, bronze_path
+    bronze_path, base = f"{root}/bronze_prices_daily", scan_table(spark, data_dir, "price_rows")
+    init_bronze(base.limit(0), bronze_path)
+    return pages, state, cells, root, bronze_path, base
 
 
 def _ingest(spark, data_dir, all_files=False, as_of=AS_OF, ingested_at=INGESTED_AT,
-            updated_at=UPDATED_AT, monotonic=False):
-    pages, state, cells, root, bronze_path = _start(spark, data_dir, "ingest-prices")
-    run = FeedRun(pages, state, cells, as_of, ingested_at, **LIMITS).freeze(root)
+            updated_at=UPDATED_AT, monotonic=False, place=None):
+    pages, state, cells, root, bronze_path, base = _start(spark, data_dir, "ingest-prices")
+    run = FeedRun(pages, state, cells, as_of, ingested_at, place=place, **LIMITS).freeze(root)
     report_run_failures(run, f"{root}/price_run_failures")
     batches = run.all_file_batches() if all_files else run.first_file_batches()
-    return load_prices(spark, run, batches, state, bronze_path, root, updated_at, monotonic)
+    return load_prices(spark, run, batches, state, bronze_path, root, updated_at, monotonic, base=base)
 
 
 def ingest_prices(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
-                  ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
-    """Load each feed's first new workbook and upsert its prices; return the price table."""
-    return _ingest(spark, data_dir, False, as_of, ingested_at)[0]
+                  ingested_at: dt.datetime = INGESTED_AT, place: dict | None = None) -> DataFrame:
+    """Load each feed's first new workbook and upsert its prices; return the price table.
+
+    ``place`` names another city, state, location key or other fuels, see :class:`FeedRun`.
+    """
+    return _ingest(spark, data_dir, False, as_of, ingested_at, place=place)[0]
 
 
 def ingest_prices_state(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                         ingested_at: dt.datetime = INGESTED_AT, updated_at: dt.datetime = UPDATED_AT,
-                        monotonic: bool = False) -> DataFrame:
+                        monotonic: bool = False, place: dict | None = None) -> DataFrame:
     """The load state written after the price merge of :func:`ingest_prices`."""
-    return _ingest(spark, data_dir, False, as_of, ingested_at, updated_at, monotonic)[1]
+    return _ingest(spark, data_dir, False, as_of, ingested_at, updated_at, monotonic, place)[1]
 
 
 def ingest_prices_all(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
-                      ingested_at: dt.datetime = INGESTED_AT) -> DataFrame:
+                      ingested_at: dt.datetime = INGESTED_AT, place: dict | None = None) -> DataFrame:
     """Load every new workbook of each feed in one batch; return the price table."""
-    return _ingest(spark, data_dir, True, as_of, ingested_at)[0]
+    return _ingest(spark, data_dir, True, as_of, ingested_at, place=place)[0]
 
 
 def catch_up_price_loads(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
@@ -450,7 +458,7 @@ def catch_up_price_loads(spark: SparkSession, data_dir: str, as_of: dt.date = AS
     so lineage never grows across rounds.  Watermarks only move forward
     (monotonic) and there are finitely many workbooks, which ends the loop.
     """
-    pages, state, cells, root, bronze_path = _start(spark, data_dir, "catch-up-prices")
+    pages, state, cells, root, bronze_path, base = _start(spark, data_dir, "catch-up-prices")
     # Workbook parsing does not depend on the state: parse every workbook the
     # latest pages link to once, and let each round choose among them.
     linked = overwrite_staging(
@@ -461,7 +469,7 @@ def catch_up_price_loads(spark: SparkSession, data_dir: str, as_of: dt.date = AS
     for r in count():
         run = FeedRun(pages, state, cells, as_of, ingested_at, weekly=weekly, links=linked)
         prices, new_state = load_prices(
-            spark, run, run.first_file_batches(), state, bronze_path, root, updated_at, True, f"_{r}"
+            spark, run, run.first_file_batches(), state, bronze_path, root, updated_at, True, f"_{r}", base
         )
         cols = ["source", "entity", "last_loaded_date"]
         moved = not new_state.select(*cols).exceptAll(state.select(*cols)).isEmpty()
@@ -692,11 +700,11 @@ all_batches AS (
     JOIN latest lp ON lp.entity = e.entity) WHERE rn = 1)
 """
 
-_BASE_CTE = "WITH " + sheets.CANDIDATES_CTE.strip() + ",\n" + _FEEDS_CTE
+BASE_CTE = "WITH " + sheets.CANDIDATES_CTE.strip() + ",\n" + _FEEDS_CTE
 
 
 def _upsert_sql(batches: str) -> str:
-    return _BASE_CTE + f""",
+    return BASE_CTE + f""",
 coll AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY date, location_key, product
@@ -725,11 +733,11 @@ DISCOVER_PRICE_LINKS_SQL = "WITH " + _FEEDS_CTE.split("latest_links AS")[0].rstr
 SELECT page_id, entity, pos, url, week_end, bad_date, eligible FROM elig
 """
 
-PICK_PRICE_FILES_SQL = _BASE_CTE + """
+PICK_PRICE_FILES_SQL = BASE_CTE + """
 SELECT entity, page_id, pos, url, week_end FROM picks
 """
 
-PRICE_FILE_REJECTS_SQL = _BASE_CTE + """,
+PRICE_FILE_REJECTS_SQL = BASE_CTE + """,
 urls AS (SELECT url, bool_or(bad_date) AS bad FROM links GROUP BY url)
 SELECT url, CASE WHEN bad THEN 'bad_date'
                  WHEN url NOT IN (SELECT file FROM sheet_cells) THEN 'download'
@@ -738,7 +746,7 @@ FROM urls
 WHERE bad OR url NOT IN (SELECT file FROM weekly)
 """
 
-PRICE_FEED_STATUS_SQL = _BASE_CTE + """,
+PRICE_FEED_STATUS_SQL = BASE_CTE + """,
 counts AS (SELECT entity, count(*) AS links, count(*) FILTER (WHERE eligible) AS eligible_links
            FROM latest_links GROUP BY entity),
 bmax AS (SELECT file, max(date) AS batch_max_date FROM weekly GROUP BY file)
@@ -753,7 +761,7 @@ INGEST_PRICES_SQL = _upsert_sql("first_batches")
 
 INGEST_PRICES_ALL_SQL = _upsert_sql("all_batches")
 
-INGEST_PRICES_STATE_SQL = _BASE_CTE + """,
+INGEST_PRICES_STATE_SQL = BASE_CTE + """,
 moves AS (SELECT entity, max(date) AS new_date FROM first_batches GROUP BY entity)
 SELECT s.source, s.entity,
        CASE WHEN m.entity IS NULL THEN s.last_loaded_date ELSE m.new_date END AS last_loaded_date,

@@ -8,13 +8,19 @@ through dynamic partition overwrite.
 The replacement of a month happens at job commit, so a job that fails before
 it leaves the table as it was; the staged batch stays, and the upsert can be
 rerun.  One writer per table is assumed.
+
+A table may also have a ``base``: rows in any layout that count for each month the
+folder does not hold yet.  Then a load writes the months it touches and nothing else,
+without copying the base first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import calendar
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +34,12 @@ def _month(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumn(PARTITION, F.date_format(F.col(date_col), "yyyy-MM"))
 
 
-def _write(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     # Rebalance on the month: adaptive execution gathers each month into few
     # files and still splits a month that holds a large share of the rows.
     (
         df.hint("rebalance", PARTITION)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
@@ -45,10 +51,37 @@ def init_bronze(rows: DataFrame, path: str, date_col: str = "date") -> None:
     _write(_month(rows, date_col), path)
 
 
-def read_bronze(spark: SparkSession, path: str, name: str) -> DataFrame:
+def months_of(rows: DataFrame) -> set[str | None]:
+    """The distinct months of rows with a month column, at most one per calendar month."""
+    return {row[0] for row in rows.select(PARTITION).distinct().collect()}
+
+
+def _in_months(date_col: str, months: Iterable[str | None]) -> Column:
+    """Whether a date lies in one of the months, as date ranges that a scan can use to skip rows."""
+    found = F.lit(False)
+    for month in sorted(months, key=str):
+        if month is None:
+            found = found | F.col(date_col).isNull()
+        else:
+            first = dt.date.fromisoformat(f"{month}-01")
+            last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
+            found = found | F.col(date_col).between(F.lit(first), F.lit(last))
+    return F.coalesce(found, F.lit(False))
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(PARTITION, T.StringType())])).parquet(path)
+
+
+def read_bronze(spark: SparkSession, path: str, name: str, base: DataFrame | None = None,
+                date_col: str = "date") -> DataFrame:
     """Read a bronze table back with its declared columns (the partition column dropped)."""
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    columns = TABLES[name].fieldNames()
+    stored = _stored(spark, path, TABLES[name])
+    if base is None:
+        return stored.select(*columns)
+    rest = base.where(~_in_months(date_col, months_of(stored)))
+    return stored.select(*columns).unionByName(rest.select(*columns))
 
 
 def upsert_bronze(
@@ -59,24 +92,40 @@ def upsert_bronze(
     update_cols: Sequence[str],
     name: str,
     date_col: str = "date",
+    base: DataFrame | None = None,
 ) -> None:
     """Merge ``batch`` into the bronze table at ``path``, rewriting only touched months."""
-    columns = [f.name for f in TABLES[name].fields]
+    columns = TABLES[name].fieldNames()
     b = _month(batch.select(*columns), date_col)
-    target = touched_months(spark, path, TABLES[name], b)
+    target = touched_months(spark, path, TABLES[name], b, base, date_col)
     merged = merge_rows(target.select(*columns), b.drop(PARTITION), keys, update_cols)
     _write(_month(merged, date_col), path)
 
 
-def touched_months(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame) -> DataFrame:
+def insert_missing(
+    spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], name: str, date_col: str = "date"
+) -> None:
+    """Add the rows of ``batch`` whose key no stored row has; files written before stay as they are.
+
+    Keys compare with ``=``, so a row with a NULL in its key is always added.
+    """
+    b = _month(batch.select(*TABLES[name].fieldNames()), date_col)
+    stored = touched_months(spark, path, TABLES[name], b).select(*keys)
+    _write(b.join(stored, list(keys), "left_anti"), path, "append")
+
+
+def touched_months(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
+                   base: DataFrame | None = None, date_col: str = "date") -> DataFrame:
     """Rows of the months that occur in ``batch``, read from their folders only.
 
-    The months are fetched first, at most one per calendar month, so the scan has
-    a literal partition filter.  A table without any rows yet gives none.
+    The months are fetched first, so the scan has a literal partition filter.  Months
+    without a folder come from ``base``; a table without any rows yet gives none.
     """
-    months = [row[0] for row in batch.select(PARTITION).distinct().collect()]
-    full = T.StructType([*schema.fields, T.StructField(PARTITION, T.StringType())])
+    months, stored = months_of(batch), _stored(spark, path, schema)
     wanted = F.col(PARTITION).isin([m for m in months if m is not None])
     if None in months:
         wanted = wanted | F.col(PARTITION).isNull()
-    return spark.read.schema(full).parquet(path).where(wanted)
+    if base is None:
+        return stored.where(wanted)
+    rest = _month(base.where(_in_months(date_col, months - months_of(stored))), date_col)
+    return stored.where(wanted).unionByName(rest.select(*stored.columns))

@@ -29,7 +29,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -50,7 +50,22 @@ def _norm_value(v):
 
 def normalize_rows(rows) -> list:
     out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_order)
+
+
+def _order(row: tuple) -> tuple:
+    """Sort key in which floats come last and rounded, so that a tiny difference hardly ever moves a row."""
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    return exact, tuple(round(x, 3) for x in row if isinstance(x, float))
+
+
+def same_value(a, b) -> bool:
+    """Equal values; floats may differ by what the order of a sum changes."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same_value, a, b))
+    return a == b
 
 
 def spark_rows(df) -> list:
@@ -71,4 +86,4 @@ def assert_same(df, sql: str, data_dir: str) -> None:
     got = spark_rows(df)
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
-        assert a == b, (a, b)
+        assert same_value(a, b), (a, b)
