@@ -76,6 +76,28 @@ LOAD_STATE = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+WEATHER_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("run_requests", T.IntegerType()),
+    T.StructField("request_no", T.IntegerType()),
+    *WEATHER_RESPONSES.fields[2:],
+])
+
+WORKBOOK_VERSIONS = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    *SHEET_CELLS.fields[1:],
+])
+
+FACT_WEATHER_DAILY = T.StructType([
+    T.StructField("date_day", T.DateType()),
+    T.StructField("location_key", T.StringType()),
+    T.StructField("temp_max", T.DoubleType()),
+    T.StructField("temp_min", T.DoubleType()),
+    T.StructField("precip_sum", T.DoubleType()),
+])
+
 TABLES = {
     "places": PLACES,
     "weather_rows": WEATHER_ROWS,
@@ -84,6 +106,10 @@ TABLES = {
     "sheet_cells": SHEET_CELLS,
     "price_rows": PRICE_ROWS,
     "load_state": LOAD_STATE,
+    "weather_deliveries": WEATHER_DELIVERIES,
+    "feed_pages": LISTING_PAGES,
+    "workbook_versions": WORKBOOK_VERSIONS,
+    "gold_fct_weather_daily": FACT_WEATHER_DAILY,
 }
 
 # The nine bronze weather columns in their stored order.

@@ -30,11 +30,13 @@ from terrapipe.schemas import TABLES
 PARTITION = "month"
 
 
-def _month(df: DataFrame, date_col: str) -> DataFrame:
+def with_month(df: DataFrame, date_col: str) -> DataFrame:
+    """``df`` with the ``month`` of its date."""
     return df.withColumn(PARTITION, F.date_format(F.col(date_col), "yyyy-MM"))
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def replace_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows with a month column in place of the months they belong to, or beside them."""
     # Rebalance on the month: adaptive execution gathers each month into few
     # files and still splits a month that holds a large share of the rows.
     (
@@ -48,7 +50,7 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def init_bronze(rows: DataFrame, path: str, date_col: str = "date") -> None:
     """Write ``rows`` as a new month-partitioned bronze table."""
-    _write(_month(rows, date_col), path)
+    replace_months(with_month(rows, date_col), path)
 
 
 def months_of(rows: DataFrame) -> set[str | None]:
@@ -96,10 +98,10 @@ def upsert_bronze(
 ) -> None:
     """Merge ``batch`` into the bronze table at ``path``, rewriting only touched months."""
     columns = TABLES[name].fieldNames()
-    b = _month(batch.select(*columns), date_col)
+    b = with_month(batch.select(*columns), date_col)
     target = touched_months(spark, path, TABLES[name], b, base, date_col)
     merged = merge_rows(target.select(*columns), b.drop(PARTITION), keys, update_cols)
-    _write(_month(merged, date_col), path)
+    replace_months(with_month(merged, date_col), path)
 
 
 def insert_missing(
@@ -109,9 +111,9 @@ def insert_missing(
 
     Keys compare with ``=``, so a row with a NULL in its key is always added.
     """
-    b = _month(batch.select(*TABLES[name].fieldNames()), date_col)
+    b = with_month(batch.select(*TABLES[name].fieldNames()), date_col)
     stored = touched_months(spark, path, TABLES[name], b).select(*keys)
-    _write(b.join(stored, list(keys), "left_anti"), path, "append")
+    replace_months(b.join(stored, list(keys), "left_anti"), path, "append")
 
 
 def touched_months(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
@@ -127,5 +129,5 @@ def touched_months(spark: SparkSession, path: str, schema: T.StructType, batch:
         wanted = wanted | F.col(PARTITION).isNull()
     if base is None:
         return stored.where(wanted)
-    rest = _month(base.where(_in_months(date_col, months - months_of(stored))), date_col)
+    rest = with_month(base.where(_in_months(date_col, months - months_of(stored))), date_col)
     return stored.where(wanted).unionByName(rest.select(*stored.columns))
