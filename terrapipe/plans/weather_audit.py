@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrapipe.plans.marts import SILVER_KEYS, _bronze, cast_weather, silver_weather
 from terrapipe.plans.weather import (
     ENDPOINT,
-    _CHECKED_SQL,
+    CHECKED_SQL,
     _responses,
     checked_responses,
     one_per_place,
@@ -176,7 +176,7 @@ SELECT location_key, latitude, longitude, min(day) AS start_date, max(day) AS en
 FROM m GROUP BY location_key, latitude, longitude, island
 """
 
-LOST_UPDATES_SQL = _CHECKED_SQL + f"""
+LOST_UPDATES_SQL = CHECKED_SQL + f"""
 , u AS (SELECT *, unnest(range(len(t))) AS i FROM r WHERE reason IS NULL),
 p AS (
   SELECT run_id, request_id, requested_at, location_key, CAST(t[i + 1] AS DATE) AS date,

@@ -11,6 +11,7 @@ import pandas as pd
 TABLE_NAMES = [
     "places", "weather_rows", "weather_responses", "listing_pages",
     "sheet_cells", "price_rows", "load_state",
+    "weather_deliveries", "feed_pages", "workbook_versions",
 ]
 
 
