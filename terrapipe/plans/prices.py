@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from terrapipe.operators.dedupe import latest_per_key
 from terrapipe.plans import sheets
 from terrapipe.plans.marts import _bronze, fct_weather_daily, silver_weather
-from terrapipe.schemas import PRICE_COLUMNS, STATE_COLUMNS
+from terrapipe.schemas import PRICE_COLUMNS
 from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.bronze import init_bronze, read_bronze, upsert_bronze
 from terrapipe.sources.tables import overwrite_staging, scan_path, scan_table
