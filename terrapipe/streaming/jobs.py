@@ -14,15 +14,14 @@ on arrival order or on how the input was split into micro-batches.
   wrote it (first request time, run id); a run arriving after a later one
   does not overwrite that run's values.
 * prices from listing pages: a feed's runs depend on each other through its
-  watermark, so each batch appends its pages' link metadata to a page log and
-  replays, per touched feed, the runs of all its logged pages in fetch order.
+  watermark, which is kept for every page.  A batch runs each feed from its
+  earliest new page on, starting with the watermark left before that page.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +36,7 @@ from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.bronze import init_bronze, read_bronze, touched_months
 from terrapipe.operators.upsert import merge_rows
 from terrapipe.sources.tables import run_once, scan_table, table_path
+from terrapipe.streaming.buckets import init_rows, kept_rows, log_batch, logged, replace_rows
 
 MONTH = "month"
 
@@ -207,101 +207,81 @@ PAGE_LOG = T.StructType([
     T.StructField("bad_date", T.BooleanType()),
 ])
 
-FOLD_IN = T.StructType([
-    *PAGE_LOG.fields,
-    T.StructField("batch_max_date", T.DateType()),
-    T.StructField("start_mark", T.DateType()),
-    T.StructField("fallback", T.DateType()),
-])
-
-FOLD_OUT = T.StructType([
-    T.StructField("entity", T.StringType()),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("new_mark", T.DateType()),
-])
-
 
-def replay_feed(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one feed's runs in page order and keep the pages that loaded a file."""
-    runs = P.replay_runs(rows)
-    loaded = runs[runs["url"].notna()].rename(columns={"mark_after": "new_mark"})
-    return loaded[[f.name for f in FOLD_OUT.fields]]
+def replayed_runs(links: DataFrame, since: DataFrame, earlier: DataFrame, weekly: DataFrame,
+                  start_state: DataFrame, as_of: dt.date) -> DataFrame:
+    """The runs of each feed from its page ``_since`` on, starting with the watermark left before it."""
+    last = earlier.groupBy("entity").agg(F.max(F.struct("fetched_at", "page_id", "mark_after")).alias("_last"))
+    marks = P.load_cutoffs(since, start_state, as_of).join(last, "entity", "left").select(
+        "entity",
+        F.when(F.col("_last").isNull(), F.col("last_loaded_date")).otherwise(F.col("_last.mark_after")).alias("start_mark"),
+    )
+    due = links.join(since, "entity").where(F.struct("fetched_at", "page_id") >= F.col("_since"))
+    return (
+        due.join(P.priced_files(weekly), "url", "left")
+        .join(marks, "entity")
+        .withColumn("fallback", F.date_sub(F.lit(as_of).cast(T.DateType()), 7 * P.LOOKBACK_WEEKS))
+        .select(*P.RUN_LINKS.fieldNames())
+        .groupBy("entity")
+        .applyInPandas(P.replay_runs, P.RUN_HISTORY)
+    )
 
 
 def price_page_batch_writer(spark: SparkSession, root: str, start_state: DataFrame, cells: DataFrame,
-                            start_prices_path: str, as_of: dt.date, ingested_at: dt.datetime,
-                            updated_at: dt.datetime):
-    """Batch function: log the pages, replay touched feeds, rebuild affected price months, write state."""
-    log_path, weekly_path = f"{root}/_page_log", f"{root}/_weekly_prices"
-    loads_path = f"{root}/_feed_loads"
-    prices_path, state_path = f"{root}/bronze_prices_daily", f"{root}/load_state"
-    start_prices = spark.read.schema(TABLES["price_rows"]).parquet(start_prices_path).select(*PRICE_COLUMNS)
-    fallback = F.date_sub(F.lit(as_of).cast(T.DateType()), 7 * P.LOOKBACK_WEEKS)
+                            as_of: dt.date, ingested_at: dt.datetime, updated_at: dt.datetime):
+    """Batch function: log the pages, run their feeds from the earliest new page on, write the state."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         links = P.page_links(batch, max_links=P.PAGE_LINKS)
         pages = batch.select("entity", "page_id", "fetched_at")
         log = pages.join(links.drop("entity"), "page_id", "left").select(*PAGE_LOG.fieldNames())
-        log.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        log_batch(log, f"{root}/page_links", batch_id, "entity")
         linked = cells.join(links.select(F.col("url").alias("file")).distinct(), "file", "left_semi")
         sheets.workbook_prices(linked, as_of, ingested_at, sheets.SEARCH_ROWS).write.mode("overwrite").parquet(
-            f"{weekly_path}/batch={batch_id}")
-
-        full_log = (spark.read.schema(PAGE_LOG).parquet(log_path).select(*PAGE_LOG.fieldNames())
-                    .dropDuplicates(["page_id", "pos"]))
-        weekly = spark.read.parquet(weekly_path).drop("batch").dropDuplicates(["file", "date", "product"])
-        touched = pages.select("entity").distinct()
-        marks = P.load_cutoffs(full_log.select("entity"), start_state, as_of).select(
-            "entity", F.col("last_loaded_date").alias("start_mark"))
-        maxes = weekly.groupBy(F.col("file").alias("url")).agg(F.max("date").alias("batch_max_date"))
-        fold_in = (
-            full_log.join(touched, "entity", "left_semi")
-            .join(maxes, "url", "left").join(marks, "entity", "left")
-            .withColumn("fallback", fallback)
-            .select(*FOLD_IN.fieldNames())
-        )
-        loads = fold_in.groupBy("entity").applyInPandas(replay_feed, FOLD_OUT)
-        loads.withColumn("feed", F.col("entity")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("feed").parquet(loads_path)
-
-        all_loads = spark.read.schema(FOLD_OUT).parquet(loads_path).select(*FOLD_OUT.fieldNames())
-        batches = weekly.join(all_loads.select("entity", "page_id", "fetched_at", F.col("url").alias("file")), "file")
-        # A late page can change which files earlier runs loaded, so the table is
-        # rebuilt from the starting prices and all current loads into a new
-        # version; the price table is one row per week, place and fuel.
-        rebuilt = merge_rows(start_prices, P.collapse_batches(batches), P.PRICE_KEYS, P.PRICE_UPDATES)
-        rebuilt.write.mode("overwrite").parquet(f"{prices_path}/v={batch_id}")
-
-        last = all_loads.groupBy("entity").agg(F.max(F.struct("fetched_at", "page_id", "new_mark")).alias("l"))
-        moved = last.select("entity", F.col("l.new_mark").alias("batch_max_date"))
-        cut = P.load_cutoffs(full_log.select("entity"), start_state, as_of)
-        state = P.advance_state(start_state, moved, cut, updated_at, monotonic=False)
-        state.write.mode("overwrite").parquet(state_path)
+            f"{root}/weekly_prices/batch={batch_id}")
+
+        since = pages.groupBy("entity").agg(F.min(F.struct("fetched_at", "page_id")).alias("_since")).persist()
+        feeds = since.select("entity")
+        before = F.struct("fetched_at", "page_id") < F.col("_since")
+        earlier = feed_runs(spark, root).join(since, "entity").where(before).select(*P.RUN_HISTORY.fieldNames())
+        logged_links = logged(spark, f"{root}/page_links", PAGE_LOG, feeds, "entity").distinct()
+        new = replayed_runs(logged_links, since, earlier, weekly_prices_seen(spark, root), start_state, as_of)
+        replace_rows(earlier.unionByName(new), f"{root}/runs", feeds, "entity")
+        since.unpersist()
+
+        last = feed_runs(spark, root).where("url IS NOT NULL").groupBy("entity").agg(
+            F.max(F.struct("fetched_at", "page_id", "mark_after")).alias("_last"))
+        moved = last.select("entity", F.col("_last.mark_after").alias("batch_max_date"))
+        state = P.advance_state(start_state, moved, P.load_cutoffs(moved, start_state, as_of), updated_at)
+        state.write.mode("overwrite").parquet(f"{root}/load_state")
 
     return apply
 
 
+def feed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per page: the workbook it loaded and the feed's watermark before and after."""
+    return kept_rows(spark, f"{root}/runs", P.RUN_HISTORY, "entity")
+
+
+def weekly_prices_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly prices of every workbook that a page has linked to."""
+    return spark.read.parquet(f"{root}/weekly_prices").drop("batch").dropDuplicates(["file", "date", "product"])
+
+
 def maintain_prices_from_pages(spark: SparkSession, page_stream: DataFrame, start_state: DataFrame,
                                cells: DataFrame, start_prices: DataFrame, root: str,
                                as_of: dt.date = P.AS_OF, ingested_at: dt.datetime = P.INGESTED_AT,
                                updated_at: dt.datetime = P.UPDATED_AT) -> DataFrame:
-    """Keep prices and load state current while listing pages stream in; return the prices."""
-    start_path = f"{root}/_start_prices"
-    run_once(spark, f"{root}/_started_pages",
-             lambda: start_prices.select(*PRICE_COLUMNS).write.mode("overwrite").parquet(start_path))
-    writer = price_page_batch_writer(spark, root, start_state, cells, start_path, as_of, ingested_at, updated_at)
-    run_to_end(page_stream, writer, f"{root}/_checkpoints/pages")
-    return current_prices(spark, root)
-
+    """Keep runs and load state current while listing pages stream in; return the prices.
 
-def current_prices(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the price table written by the page stream."""
-    versions = spark.read.parquet(f"{root}/bronze_prices_daily")
-    (latest,) = versions.agg(F.max("v")).first()
-    return versions.where(F.col("v") == latest).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES["price_rows"].fields])
+    The prices are ``start_prices`` with the workbook of each run applied in page order.
+    """
+    init_rows(spark, f"{root}/runs", P.RUN_HISTORY)
+    writer = price_page_batch_writer(spark, root, start_state, cells, as_of, ingested_at, updated_at)
+    run_to_end(page_stream, writer, f"{root}/_checkpoints/pages")
+    loads = feed_runs(spark, root).where("url IS NOT NULL").select("page_id", "fetched_at", F.col("url").alias("file"))
+    batches = P.collapse_batches(weekly_prices_seen(spark, root).join(loads, "file"))
+    return merge_rows(start_prices.select(*PRICE_COLUMNS), batches, P.PRICE_KEYS, P.PRICE_UPDATES)
 
 
 def stream_price_pages(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
@@ -315,7 +295,7 @@ def stream_price_pages(spark: SparkSession, data_dir: str, run_folder: str | Non
         spark,
         table_stream(spark, data_dir, "listing_pages"),
         scan_table(spark, data_dir, "load_state"),
-        scan_table(spark, data_dir, "sheet_cells"),
+        scan_table(spark, data_dir, "sheet_cells").where(F.col("sheet_idx") < sheets.SHEETS),
         scan_table(spark, data_dir, "price_rows"),
         root,
     )

@@ -1,13 +1,16 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from terrapipe.operators.upsert import merge_rows
 from terrapipe.plans import marts, prices, weather
+from terrapipe.schemas import TABLES
 from terrapipe.sources.tables import scan_table
 from terrapipe.streaming import jobs
 
 from oracle import spark_rows
+from test_prices import X, workbook_rows
 
 
 def land_in_parts(df, folder, part_col, parts, reverse=False):
@@ -79,3 +82,26 @@ def test_page_stream_matches_page_by_page_runs(spark, sf001, scratch):
         spark, stream, scan_table(spark, sf001, "load_state"), scan_table(spark, sf001, "sheet_cells"),
         scan_table(spark, sf001, "price_rows"), os.path.join(scratch, "out"))
     assert spark_rows(got) == spark_rows(page_by_page(spark, sf001))
+
+
+def test_page_stream_goes_on_from_the_earliest_new_page(spark, sf001, scratch):
+    """Pages land in two rounds, the older ones last, and the stream is started again for the second."""
+    pages, landing, root = scan_table(spark, sf001, "listing_pages"), f"{scratch}/landing", f"{scratch}/out"
+    cut = pages.agg(F.expr("percentile_approx(unix_timestamp(fetched_at), 0.5)")).first()[0]
+    late = F.unix_timestamp("fetched_at") >= cut
+    for part, wanted in enumerate((late, ~late)):
+        pages.where(wanted).coalesce(1).write.parquet(f"{landing}/{part}")
+        got = jobs.maintain_prices_from_pages(
+            spark, jobs.folder_stream(spark, f"{landing}/*", "listing_pages"), scan_table(spark, sf001, "load_state"),
+            scan_table(spark, sf001, "sheet_cells"), scan_table(spark, sf001, "price_rows"), root)
+    assert spark_rows(got) == spark_rows(page_by_page(spark, sf001))
+    assert jobs.feed_runs(spark, root).count() == pages.count()
+
+
+def test_page_stream_reads_as_many_sheets_as_the_batch_load(spark, scratch):
+    url, day = f"https://www.gov.br/f/{X}_2024-12-01_2024-12-07.xlsx", dt.date(2024, 12, 7)
+    cells = [(f, 8, *rest) for f, _, *rest in workbook_rows(url, day, 6.0)]
+    page = (1, "combustiveis_rj", dt.datetime(2024, 12, 8), "http://p", f'<a href="{url}">w</a>')
+    for name, rows in (("listing_pages", [page]), ("load_state", []), ("sheet_cells", cells), ("price_rows", [])):
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.stream_price_pages(spark, scratch).count() == prices.ingest_prices(spark, scratch).count() == 0
