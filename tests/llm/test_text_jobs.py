@@ -257,7 +257,8 @@ def test_wrapped_licenses(spark):
     several = "Licensed under the Mozilla Public License 2.0\nReleased under the MIT License"
     rows = [(i, t, None, None) for i, t in enumerate([bsd, gpl, several])]
     found = licenses.find_licenses(frame(spark, rows)).where("confirmed").collect()
-    assert {(r.doc_id, r.paragraph, r.family) for r in found} >= {(0, 0, "bsd"), (1, 1, "gpl"), (2, 0, "mpl"), (2, 1, "mit")}
+    # Wrapped lines are one paragraph.
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 0, "bsd"), (1, 0, "gpl"), (2, 0, "mpl"), (2, 1, "mit")}
 
 
 PLAIN = {
