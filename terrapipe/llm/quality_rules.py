@@ -15,7 +15,8 @@ from terrapipe.llm.common import WORD, let, read_documents
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
-# Frequent words of English, French, German and Spanish.
+# Frequent words of English, French, German and Spanish; texts in other languages have none.
+LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = """
     a an and are as at be by for from has in is it of on or that the this to was were will with
     au aux avec ce ces dans de des du elle en est et il la le les ou par pas pour que qui sur un une
@@ -121,13 +122,15 @@ def _broken(rules: tuple[Rule, ...], measures: dict[str, Column]) -> Column:
 def score_rules(
     docs: DataFrame,
     text_col: str = "text",
+    lang_col: str = "lang",
     base_rules: tuple[Rule, ...] = BASE_RULES,
     rules: tuple[Rule, ...] = RULES,
 ) -> DataFrame:
     """``docs`` with a struct ``quality`` of all counts and the names of the broken rules.
 
     An existing column ``quality`` is replaced.  A NULL text counts as empty and so
-    breaks the length rule; ratios of a text without words are NULL and break
+    breaks the length rule; texts in other languages than the four of the stop words, or
+    in none, are not judged by these; ratios of a text without words are NULL and break
     nothing.  Repeated rows are judged alike.
     """
     q = F.col("quality")
@@ -139,7 +142,7 @@ def score_rules(
         "symbols_per_word": q["n_symbols"] / words,
         "marks_per_word": q["n_marks"] / words,
         # A short text may well have none.
-        "stop_word_ratio": F.when(q["n_words"] >= 50, q["n_stop_words"] / words),
+        "stop_word_ratio": F.when((q["n_words"] >= 50) & F.col(lang_col).isin(*LANGUAGES), q["n_stop_words"] / words),
         "repeated_line_ratio": q["n_dup_lines"] / F.nullif(q["n_lines"], F.lit(0)),
     }
     return docs.withColumn("quality", _measures(F.coalesce(F.col(text_col), F.lit("")))).withColumn(
@@ -152,7 +155,7 @@ def score_rules(
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether the rules keep it."""
-    scored = score_rules(read_documents(spark, data_dir).select("doc_id", "text"))
+    scored = score_rules(read_documents(spark, data_dir).select("doc_id", "text", "lang"))
     base_failed = F.size("quality.base_broken") > 0
     return scored.select(
         "doc_id",

@@ -230,6 +230,16 @@ def test_quality_classifier(spark, docs, empty):
     assert quality_classifier.score_quality(empty, labels).count() == 0
 
 
+def test_rules_judge_stop_words_by_language(spark):
+    plain = " ".join(f"слово{i}" for i in range(60))
+    rows = [("ru", plain, []), (None, plain, []), ("en", plain, ["stop_words"]), ("en", plain + " and the of it", []),
+            ("en", "one two three four five six seven eight nine", ["too_short"]), ("ru", "a b c d e " * 20, ["repeated_words"])]
+    docs = spark.createDataFrame([(lang, text, i) for i, (lang, text, _) in enumerate(rows)], "lang string, text string, doc_id long")
+    got = {r.doc_id: r.base_broken + [x for x in r.broken if x == "stop_words"]
+           for r in quality_rules.score_rules(docs).select("doc_id", "quality.*").collect()}
+    assert got == {i: broken for i, (_, _, broken) in enumerate(rows)}
+
+
 def test_licenses(spark, docs, empty):
     texts = {1: "intro\nReleased under the MIT License.", 2: "The driver lost his license.", 3: "licensed under cc by-nc 4.0"}
     found = licenses.find_licenses(frame(spark, [(i, t, None, None) for i, t in texts.items()])).collect()
