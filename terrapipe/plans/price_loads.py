@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapipe.functions.text import normalize_cells
 from terrapipe.plans import prices as P
 from terrapipe.plans import sheets
 from terrapipe.session import apply_session_defaults, new_run_folder
-from terrapipe.sources.bronze import init_bronze, insert_missing, read_bronze
+from terrapipe.sources.bronze import init_bronze, insert_missing, read_bronze, upsert_bronze
 from terrapipe.sources.fetch import Transport, fetch_into, fetched_well
 from terrapipe.sources.tables import overwrite_staging, require_non_empty, scan_table
 from terrapipe.sources.workbooks import read_workbooks
@@ -140,6 +141,56 @@ def backfill_price_weeks(spark: SparkSession, data_dir: str, as_of: dt.date = P.
     return backfill_weeks(spark, pages, cells, f"{root}/bronze_prices_daily", root, as_of, ingested_at)
 
 
+# States of each region, as they occur in location keys.
+REGIONS = {
+    "norte": "AC AM AP PA RO RR TO",
+    "nordeste": "AL BA CE MA PB PE PI RN SE",
+    "centro_oeste": "DF GO MS MT",
+    "sudeste": "ES MG RJ SP",
+    "sul": "PR RS SC",
+}
+
+
+def city_batch(weekly: DataFrame, ingested_at: dt.datetime) -> DataFrame:
+    """Bronze price rows of the weekly prices of all cities whose state lies in a known region.
+
+    Cities whose names differ only in accents, case or spacing share a key; of their
+    rows for a week and fuel, the one greatest in file and city counts.
+    """
+    region = F.lit(None).cast("string")
+    for name, states in REGIONS.items():
+        region = F.when(F.col("state").isin(states.split()), name).otherwise(region)
+    slug = F.replace(F.get(normalize_cells(F.array("city")), F.lit(0)), F.lit(" "), F.lit("_"))
+    keyed = weekly.withColumn("_slug", slug).withColumn("_region", region).where("_region IS NOT NULL")
+    key = F.concat_ws("_", "_slug", F.lower("state"), "_region").alias("location_key")
+    last = F.max(F.struct("file", "city", "price")).alias("_last")
+    return keyed.groupBy("date", key, "product").agg(last).select(
+        *P.PRICE_KEYS, "_last.price",
+        F.lit(sheets.CURRENCY).alias("currency"), F.lit(sheets.UNIT).alias("unit"), F.lit(sheets.SOURCE).alias("source"),
+        F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
+    )
+
+
+def load_prices_all_cities(spark: SparkSession, data_dir: str,
+                           ingested_at: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """The price table after the weekly prices of every surveyed city went in.
+
+    Workbooks without prices and cities in unknown states are listed in the run folder.
+    The load state stays as it is.
+    """
+    apply_session_defaults(spark)
+    root, base = new_run_folder(spark, "all-cities"), scan_table(spark, data_dir, "price_rows")
+    cells = scan_table(spark, data_dir, "sheet_cells")
+    weekly = overwrite_staging(sheets.city_prices(cells), f"{root}/weekly_prices")
+    batch = overwrite_staging(city_batch(weekly, ingested_at), f"{root}/_stg_prices_load")
+    known = " ".join(REGIONS.values()).split()
+    weekly.where(~F.col("state").isin(known)).select("state", "city").distinct().write.parquet(f"{root}/unknown_states")
+    sheets.file_rejects(cells, weekly).write.parquet(f"{root}/workbook_rejects")
+    init_bronze(base.limit(0), f"{root}/bronze_prices_daily")
+    upsert_bronze(spark, f"{root}/bronze_prices_daily", batch, P.PRICE_KEYS, P.PRICE_UPDATES, "price_rows", base=base)
+    return read_bronze(spark, f"{root}/bronze_prices_daily", "price_rows", base)
+
+
 def without_limits(sql: str) -> str:
     """Reference SQL without the limits on links, sheets and header rows."""
     return sql.replace("sheet_idx < 8", "sheet_idx >= 0").replace("row_idx < 120", "row_idx >= 0").replace("pos < 40", "pos >= 0")

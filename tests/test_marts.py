@@ -3,8 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from terrapipe.plans import marts
+from terrapipe.plans import locations, marts
 from terrapipe.schemas import PLACES, WEATHER_ROWS
+from terrapipe.sources.tables import scan_table
 
 from oracle import assert_same
 
@@ -105,3 +106,16 @@ def test_tests_catch_planted_faults(spark, scratch):
     assert res[("gold_dim_date", "unique", "date_day")] == 0
     assert built.dim_date.count() == 2
     assert len(res) == 10
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_repaired_locations(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    repaired = locations.repair_location_dimension(spark, data)
+    assert_same(repaired, locations.REPAIR_LOCATION_DIMENSION_SQL, data)
+    places, weather, prices = (scan_table(spark, data, name) for name in ("places", "weather_rows", "price_rows"))
+    report = {r.name: r["rows"] for r in locations.location_report(places, repaired, weather).collect()}
+    assert report["keys_added"] > 0 and not any(n for name, n in report.items() if name.startswith("failed"))
+    # With its own output in place of the places, nothing changes.
+    again = locations.repaired_locations(repaired, weather, prices)
+    assert again.exceptAll(repaired).isEmpty() and again.count() == repaired.count()

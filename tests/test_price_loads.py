@@ -165,3 +165,13 @@ def test_busy_hosts_are_asked_again_after_a_pause():
 def test_comparison_forgives_only_tiny_differences():
     assert same_value((1, 2.7834375), (1, 2.783437500001)) and not same_value((1, 2.783), (1, 2.784))
     assert not same_value((1, None), (1, 0.0))
+
+
+def test_all_cities_get_keys_of_their_own(spark):
+    row = lambda state, city, price, file: (dt.date(2024, 3, 9), state, city, "gasolina", price, 1, file)
+    weekly = spark.createDataFrame([
+        row("RJ", "RIO DE JANEIRO", 5.0, "a"), row("SP", "SÃO PAULO", 6.0, "b"), row("SP", "SAO  PAULO", 7.0, "a"),
+        row("GO", "GOIÂNIA", 8.0, "a"), row("XX", "NOWHERE", 9.0, "a"),
+    ], "date date, state string, city string, product string, price double, samples long, file string")
+    assert {(r.location_key, r.price) for r in price_loads.city_batch(weekly, AT).collect()} == {
+        ("rio_de_janeiro_rj_sudeste", 5.0), ("sao_paulo_sp_sudeste", 6.0), ("goiania_go_centro_oeste", 8.0)}
