@@ -222,7 +222,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per paragraph about a licence: id, paragraph, text, family, probability, similarity, confirmed.
 
     Paragraphs are lines, counted from 0 after wrapped ones have been joined.  ``family``
-    is "unknown" where a text speaks of licences but is no notice of a known one.
+    is "unknown" where a text speaks of licences but is no notice of a known one.  A
+    family that is not confirmed counts only in a text that speaks of licences.
     ``similarity`` is the largest share of the word pairs of one of the family's notices
     that the paragraph has; ``confirmed`` tells whether it is high enough.  Other
     paragraphs give no row, and so do empty and NULL texts.  Repeated rows give repeated
@@ -260,6 +261,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             F.col("id").alias(id_col), "paragraph", "text", "family", "probability", "similarity",
             (F.col("similarity") >= CONFIRMED_FROM).alias("confirmed"),
         )
+        .where(F.col("confirmed") | F.col("text").rlike(WORDING))
     )
 
 
