@@ -2,7 +2,8 @@
 
 Plain patterns find e-mail addresses, IPv4 addresses, payment card numbers and
 phone numbers.  People also write them in disguise: with look-alike letters, with
-digits as words, or with "at" and "dot" spelled out.  A text that shows such signs
+digits as words, with "at" and "dot" spelled out, as HTML entities, or with invisible
+characters in between.  A text that shows such signs
 is rewritten by small transducers that remember where each character came from;
 the plain patterns then run on the rewritten text, and what they find is mapped
 back to the source characters.
@@ -10,7 +11,7 @@ back to the source characters.
 
 from __future__ import annotations
 
-import hashlib
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -35,9 +36,16 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(zip("аеорсухікѕјԁԛԝвмнтһӏгѵүАВЕКМНОРСТХІЅЈӀԌԚԜҮѴοανρικυτεγσχηωϳΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹͿ",
                        "aeopcyxiksjdqwbmhthlrvyABEKMHOPCTXISJIGQWYVoavpikuteyoxnwjABEZHIKMNOPTYXCJ"))
+# English, French, Spanish and German.
 DIGIT_WORDS = {
-    "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
-    "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
+    word: str(digit)
+    for words in (
+        "zero one two three four five six seven eight nine",
+        "zéro un deux trois quatre cinq six sept huit neuf",
+        "cero uno dos tres cuatro cinco seis siete ocho nueve",
+        "null eins zwei drei vier fünf sechs sieben acht neun",
+    )
+    for digit, word in enumerate(words.split())
 }
 
 
@@ -59,30 +67,42 @@ def _disguised_characters() -> dict[str, str]:
 
 _PLAIN_TABLE = str.maketrans(_disguised_characters())
 
-_WORD = "|".join(DIGIT_WORDS)
-_POINT = r"\s*[\[({<]\s*(?:dot|point)\s*[\])}>]\s*|\s+dot\s+"
-_AT = r"[\[({<]\s*at\s*[\])}>]"
+# Soft hyphens, joiners, direction marks and spaces without width.
+_INVISIBLE = re.compile("[\u00AD\u061C\u180E\u200B-\u200F\u202A-\u202E\u2060-\u2064\u2066-\u2069\uFEFF]")
+_ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|lowbar|hyphen|shy|nbsp);")
+
+# Longer words first, as "un" also begins "uno".
+_WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
+_OPEN, _CLOSE = r"[\[({<_*]\s*", r"\s*[\])}>_*]"
+_POINT = rf"\s*{_OPEN}(?:dot|point|punto|punkt|\.){_CLOSE}\s*|\s+dot\s+"
+# "point" and its like are common words, so they need a clear sign before them.
+_ANY_POINT = rf"{_POINT}|\s+(?:point|punto|punkt)\s+"
+_AT = rf"{_OPEN}(?:at|arroba|arobase|ät|@){_CLOSE}"
+_AT_WORD = r"arroba|arobase|klammeraffe"
 # Three or more digits, of which one at least is a word: "four one 5-six".
 _SPELLED = re.compile(
-    rf"(?<![A-Za-z0-9])(?:plus\s+)?(?:(?:{_WORD}|[0-9])(?:{_POINT}|[ .-]{{0,2}})){{2,}}(?:{_WORD}|[0-9]+)(?![A-Za-z])",
+    rf"(?<![A-Za-z0-9])(?:(?:plus|más)\s+)?(?:(?:{_WORD}|[0-9])(?:{_POINT}|[ .-]{{0,2}})){{2,}}(?:{_WORD}|[0-9]+)(?![A-Za-z])",
     re.IGNORECASE,
 )
-_SPELLED_PART = re.compile(rf"({_WORD})|(plus\s+)|({_POINT})|([0-9]+)|(\s+)|([.-])", re.IGNORECASE)
+_SPELLED_PART = re.compile(rf"({_WORD})|((?:plus|más)\s+)|({_POINT})|([0-9]+)|(\s+)|([.-])", re.IGNORECASE)
 _HAS_WORD = re.compile(rf"{_WORD}", re.IGNORECASE)
-# name at host dot org, name [at] host.org, name@host (dot) org
+# name [at] host.org, name arroba host punto org; name at host dot org; name@host (dot) org
 _MAIL = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:(\s*{_AT}\s*)|(\s+at\s+)|(\s*@\s*))"
-    rf"[A-Za-z0-9-]{{1,63}}(?:(?:{_POINT}|\.)[A-Za-z0-9-]{{1,63}}){{1,8}}",
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:"
+    rf"(\s*{_AT}\s*|\s+(?:{_AT_WORD})\s+)[A-Za-z0-9-]++(?:(?:{_ANY_POINT}|\.)[A-Za-z0-9-]++)++"
+    rf"|(?:(\s+at\s+)|(\s*@\s*))[A-Za-z0-9-]++(?:(?:{_POINT}|\.)[A-Za-z0-9-]++)++)",
     re.IGNORECASE,
 )
-_POINTS = re.compile(_POINT, re.IGNORECASE)
+_POINTS = re.compile(_ANY_POINT, re.IGNORECASE)
+# What a text in small letters must hold to be rewritten at all.
 _HINT = re.compile(
-    rf"\bdot\b|\bpoint\b|{_AT}|\bat\s+[A-Za-z0-9-]+\.[A-Za-z0-9]|(?:{_WORD})[ .-]{{1,2}}(?:{_WORD}|[0-9])", re.IGNORECASE
+    rf"(?<![a-z])dot(?![a-z])|{_AT}|{_OPEN}(?:point|punto|punkt|\.){_CLOSE}|{_AT_WORD}"
+    rf"|\bat\s+[a-z0-9-]+\.[a-z0-9]|(?:{_WORD})[ .-]{{1,2}}(?:{_WORD}|[0-9])"
 )
-# What tells a mailbox from a word before "at": john.doe, jane_d, j5, or "contact: sales".
-_MAILBOX = re.compile(r"(?=.*[A-Za-z])(?=.*[._0-9])[A-Za-z0-9_](?:.*[A-Za-z0-9_])?")
+# What tells a mailbox from a word before "at": john.doe, jane_d, j.doe5, or "contact: sales".
+_MAILBOX = re.compile(r"[A-Za-z]+(?:[._][A-Za-z]+)+[0-9]*")
 _INTRODUCED = re.compile(r"\b(?:(?:e-?)?mail(?:to)?|contact|write)(?:\s+(?:to|is|address))*(?:\s*:\s*|\s+)\Z", re.IGNORECASE)
-_NO_MAILBOX = {*"me us him her them you it one someone form page details address addresses server list".split()}
+_NO_MAILBOX = {*"me us him her them you it one someone form page details address addresses server list e.g i.e a.m p.m".split()}
 _NAMED_HOST = re.compile(r".*\.(?:[A-Za-z]{2,}|xn--[A-Za-z0-9-]+)", re.IGNORECASE)
 
 
@@ -131,9 +151,13 @@ FINDERS = dict(zip(KINDS, (_emails, _ips, _cards, _phones)))
 
 
 class _Rewrite:
-    """A rewritten text whose spans can be mapped back to the text it came from."""
+    """A rewritten text whose spans can be mapped back to the text it came from.
+
+    ``before`` is the rewriting that made ``source``, if any.
+    """
 
-    def __init__(self, source: str, edits: list[tuple[int, int, str]]):
+    def __init__(self, source: str, edits: list[tuple[int, int, str]], before: _Rewrite | None = None):
+        self.before = before
         parts, self.new, self.old, at, length = [], [], [], 0, 0
         for start, stop, put in edits:
             for begin, end, part in ((at, start, source[at:start]), (start, stop, put)):
@@ -154,24 +178,38 @@ class _Rewrite:
         return (begin + at - self.new[i], begin + at - self.new[i] + 1) if even else (begin, end)
 
     def back(self, span: Span) -> Span:
-        return self._source(span[0])[0], self._source(span[1] - 1)[1]
+        span = self._source(span[0])[0], self._source(span[1] - 1)[1]
+        return self.before.back(span) if self.before else span
+
+
+def _hidden_edits(text: str) -> list[tuple[int, int, str]]:
+    """HTML entities to their characters; invisible characters go."""
+    found = [] if text.isascii() else [(*m.span(), "") for m in _INVISIBLE.finditer(text)]
+    if "&" in text:
+        for m in _ENTITY.finditer(text):
+            found.append((*m.span(), _INVISIBLE.sub("", html.unescape(m.group()).translate(_PLAIN_TABLE))))
+    return sorted(found)
 
 
 def _spelled_edits(text: str) -> Iterator[tuple[int, int, str]]:
-    """Digit words to digits, "plus" to +, spelled points to dots; blanks between digits go."""
+    """Digit words to digits, "plus" to +, spelled points to dots; blanks between digits go.
+
+    Where all digits are written as such, only the points change.
+    """
     for m in _SPELLED.finditer(text):
-        if _HAS_WORD.search(m.group()):
+        words = _HAS_WORD.search(m.group())
+        if words or _POINTS.search(m.group()):
             for p in _SPELLED_PART.finditer(text, m.start(), m.end()):
                 word, plus, point, _, blank, _ = p.groups()
-                if word or plus or point or blank:
+                if point or words and (word or plus or blank):
                     yield *p.span(), DIGIT_WORDS[word.lower()] if word else "+" if plus else "." if point else ""
 
 
 def _is_mailbox(text: str, start: int, stop: int) -> bool:
     name = text[start:stop]
-    if _MAILBOX.fullmatch(name):
-        return True
-    return name.lower() not in _NO_MAILBOX and bool(_INTRODUCED.search(text[max(0, start - 40) : start]))
+    if name.lower() in _NO_MAILBOX:
+        return False
+    return bool(_MAILBOX.fullmatch(name) or _INTRODUCED.search(text[max(0, start - 40) : start]))
 
 
 def _mail_edits(text: str) -> Iterator[tuple[int, int, str]]:
@@ -205,13 +243,16 @@ def find_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple
     plain = {kind: list(find(text)) for kind, find in FINDERS.items()}
     further: dict[str, set[Span]] = {kind: set() for kind in KINDS}
     even = text if text.isascii() else text.translate(_PLAIN_TABLE)
-    steps = []
-    if even != text:
-        steps.append(_Rewrite(even, []))
-    if _HINT.search(even):
+    hidden = _hidden_edits(even)
+    steps, shown = [], None
+    if hidden or even != text:
+        shown = _Rewrite(even, hidden)
+        steps.append(shown)
+        even = shown.text
+    if _HINT.search(even.lower()):
         for edits in (list(_spelled_edits(even)), list(_mail_edits(even))):
             if edits:
-                steps.append(_Rewrite(even, edits))
+                steps.append(_Rewrite(even, edits, shown))
     for step in steps:
         for kind, find in FINDERS.items():
             for span in map(step.back, find(step.text)):

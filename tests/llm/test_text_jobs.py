@@ -309,6 +309,21 @@ def test_plain_spans_equal_the_patterns(text):
     ("jo@ρικυτε.com", "email", "jo@ρικυτε.com"),
     ("jo@һӏ.com", "email", "jo@һӏ.com"),
     ("jo@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝖼𝗈𝗆", "email", "jo@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝖼𝗈𝗆"),
+    ("john@exam\u200bple.com", "email", "john@exam\u200bple.com"),
+    ("jo\u00adhn@example.com", "email", "jo\u00adhn@example.com"),
+    ("john@example[.]com", "email", "john@example[.]com"),
+    ("john[@]example.com", "email", "john[@]example.com"),
+    ("john.doe&#64;example.com", "email", "john.doe&#64;example.com"),
+    ("jo&#x430;n\u200b&commat;example dot com", "email", "jo&#x430;n\u200b&commat;example dot com"),
+    ("j.doe _at_ example _dot_ com", "email", "j.doe _at_ example _dot_ com"),
+    ("juan arroba ejemplo punto com", "email", "juan arroba ejemplo punto com"),
+    ("jean arobase exemple point fr", "email", "jean arobase exemple point fr"),
+    ("hans (at) beispiel Punkt de", "email", "hans (at) beispiel Punkt de"),
+    ("a dot long at " + "i dot " * 12 + "org", "email", "long at " + "i dot " * 12 + "org"),
+    ("n" * 90 + " [at] example.com", "email", "n" * 90 + " [at] example.com"),
+    ("192[.]168[.]0[.]1", "ip", "192[.]168[.]0[.]1"),
+    ("host 10 192 dot 168 dot 0 dot 1", "ip", "192 dot 168 dot 0 dot 1"),
+    ("plus vier neun drei null eins zwei drei vier fünf sechs", "phone", "plus vier neun drei null eins zwei drei vier fünf sechs"),
     ("１９２.168.0.１", "ip", "１９２.168.0.１"),
     ("call plus one five five five zero one two three four five six", "phone",
      "plus one five five five zero one two three four five six"),
@@ -319,7 +334,9 @@ def test_disguised_spans_lie_in_the_source(text, kind, hidden):
 
 
 @pytest.mark.parametrize("text", [
-    "look at example.com", "contact us at example.com", "version 2.0 at example.com", "one two three four", "at 10 dot com", "", "no data here"])
+    "look at example.com", "contact us at example.com", "version 2.0 at example.com", "one two three four", "at 10 dot com", "", "no data here",
+    "Python3 at python.org", "Version1.2 at github.com", "room_5 at hotel.com", "e.g at example.com", "look at this point in time",
+    "un point de vue (.) &amp; a&#46;b", "one\u200b two"])
 def test_ordinary_text_is_left_alone(text):
     assert pii.redact_text(text) == text
 
