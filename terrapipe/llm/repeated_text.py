@@ -36,6 +36,8 @@ SAMPLE = LENGTH - PERIOD + 1
 BUCKET = 1 << 22
 # Bytes of text in a block; one longer text is a block of its own.
 BLOCK = 4 << 20
+# Any odd number of 64 bits, for polynomials over bytes.
+BASE = 0xD1342543DE82EF95
 # Spark allows no more buckets in a table.
 MAX_FILES = 100_000
 
@@ -59,6 +61,36 @@ def hashes(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return out * np.uint64(0x9E3779B97F4A7C15)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 0 to ``n``, modulo 2^64."""
+    out = np.full(n + 1, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out, out=out)
+
+
+def checks(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """32 more bits for strings whose ``hashes`` are equal: a polynomial, read off sums over the text."""
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum((text + np.uint64(1)) * powers(BASE, len(text))[:-1], out=sums[1:])
+    # Dividing by the power of the start makes equal strings equal wherever they are.
+    shift = powers(pow(BASE, -1, 1 << 64), len(text))
+    return ((sums[at + length] - sums[at]) * shift[at] >> np.uint64(32)).astype(np.uint32)
+
+
+def in_order(values: np.ndarray, more: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order by ``values`` in which equal strings are neighbours, and where new ones start."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    if more is not None:
+        same = np.flatnonzero(~new)
+        if (more[order[same]] != more[order[same - 1]]).any():
+            order = np.lexsort((more, values))
+            new[1:] |= more[order][1:] != more[order][:-1]
+    return order, new
+
+
 def in_blocks(rows: Iterable[tuple[int, bytes]], size: int) -> Iterator[list[tuple[int, bytes]]]:
     """Cut rows sorted by id into blocks.
 
@@ -137,15 +169,22 @@ class Block:
         np.add.at(near, np.maximum(shared - PERIOD + 1, 0), 1)
         np.add.at(near, shared + 1, -1)
         at, ids = self._inside(np.flatnonzero(np.cumsum(near[:-1])), LENGTH)
-        return Strings(at, ids, hashes(self.text, at, LENGTH), buckets, 0)
+        return Strings(at, ids, hashes(self.text, at, LENGTH), buckets, 0, checks(self.text, at, LENGTH))
 
 
 class Strings:
     """Strings of a block by position, and the distinct ones among them in order."""
 
-    def __init__(self, at: np.ndarray, ids: np.ndarray, values: np.ndarray, buckets: int, dropped: int):
+    def __init__(
+        self, at: np.ndarray, ids: np.ndarray, values: np.ndarray, buckets: int, dropped: int, more: np.ndarray | None = None
+    ):
         self.at, self.ids = at, ids
-        self.values, self.first, self.which = np.unique(values >> np.uint64(dropped), return_index=True, return_inverse=True)
+        values = values >> np.uint64(dropped)
+        order, new = in_order(values, more)
+        self.first = order[new]
+        self.which = np.empty(len(at), np.int64)
+        self.which[order] = np.cumsum(new) - 1
+        self.values, self.more = values[self.first], None if more is None else more[self.first]
         top = self.values >> np.uint64(32 - dropped)
         self.bucket = (top * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         # Rows are in order of their ids, so the first position has the smallest.
@@ -154,11 +193,12 @@ class Strings:
     def sent(self, key: tuple[int, int]) -> pa.RecordBatch:
         """One row per bucket.  Steps between sorted values, byte by byte, compress well."""
         edges = np.flatnonzero(np.diff(self.bucket, prepend=-1, append=-1)) if len(self.bucket) else [0]
-        out = [
-            (int(self.bucket[a]), *key, np.diff(self.values[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes())
-            for a, b in zip(edges, edges[1:])
-        ]
-        return _batch(out, SENT)
+
+        def packed(a: int, b: int) -> bytes:
+            steps = np.diff(self.values[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+            return steps if self.more is None else steps + self.more[a:b].tobytes()
+
+        return _batch([(int(self.bucket[a]), *key, packed(a, b)) for a, b in zip(edges, edges[1:])], SENT)
 
     def marked(self, marks: list[dict] | None) -> np.ndarray:
         """Per position, whether its string's bucket marked it."""
@@ -193,17 +233,24 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _sorted_bucket(earlier: bool):
-    """Sort one bucket; mark strings that another block has, or those that an earlier one has."""
+    """Sort one bucket; mark strings that another block has, or those that an earlier one has.
+
+    Only for the latter do the strings bring their ``checks``.
+    """
+    width = 12 if earlier else 8
+
+    def read(sent: bytes) -> np.ndarray:
+        steps = np.frombuffer(sent, np.uint8, len(sent) // width * 8).reshape(8, -1)
+        return np.cumsum(np.ascontiguousarray(steps.T).view("<u8").ravel(), dtype=np.uint64)
 
     def marked(bucket: pd.DataFrame) -> pd.DataFrame:
         bucket = bucket.sort_values(["low", "part"])
-        read = lambda x: np.cumsum(np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
-        parts = [read(x) for x in bucket["strings"]]
-        counts = np.array([len(p) for p in parts])
-        values = np.concatenate(parts)
-        del parts
-        order = np.argsort(values, kind="stable")
-        new = np.diff(values[order], prepend=~values[order[:1]]) != 0
+        counts = np.array([len(x) // width for x in bucket["strings"]])
+        values = np.concatenate([read(x) for x in bucket["strings"]])
+        more = None
+        if earlier:
+            more = np.concatenate([np.frombuffer(x, "<u4", offset=8 * n) for x, n in zip(bucket["strings"], counts)])
+        order, new = in_order(values, more)
         if earlier:
             low = np.repeat(bucket["low"].to_numpy(), counts)[order]
             hit = low > low[np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -256,11 +303,11 @@ def remove_repeats(
     id (a whole number); strings are judged on the input.  Rows that repeat an id do
     not affect each other, and rows without an id take no part.  A NULL text counts
     as empty; texts under 50 bytes stay whole.  Other columns are not read.  Strings
-    and whole texts are compared by 64-bit hashes.
+    are compared by 96 bits from two hashes, and whole texts by SHA-256.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
-    ).select("id", F.xxhash64("text").alias("hash"), "text")
+    ).select("id", F.unhex(F.sha2("text", 256)).alias("hash"), "text")
     # Of equal texts, all but the first go whole and need no comparison.
     long_rows = rows.where(F.col("id").isNotNull() & (F.length("text") >= LENGTH)).select("id", "hash", F.length("text").cast("long").alias("size"))
     firsts = long_rows.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -11,6 +11,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -174,6 +176,37 @@ def test_repeated_passages(docs, empty, rows):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_equal_hashes_of_different_strings(monkeypatch):
+    """With nearly all hashes equal, only equal strings count as repeated."""
+    strong = repeated_text.hashes
+    monkeypatch.setattr(repeated_text, "hashes", lambda *args: strong(*args) >> np.uint64(62))
+    texts = [b"".join(b"%d " % (i * i * k % 97) for i in range(60)) for k in (1, 2, 3)]
+    texts = [texts[0], texts[1] + texts[0][20:90], texts[2] + texts[1][5:80], texts[2][:70] + texts[0][:60]]
+    blocks = []
+    for part, ids in enumerate(([1, 2], [3, 4])):
+        data = b"".join(texts[i - 1] for i in ids)
+        sizes = np.array([len(texts[i - 1]) for i in ids], np.int64)
+        packed = pa.Codec("zstd").compress(data, asbytes=True)
+        blocks.append(repeated_text.Block({
+            "low": ids[0], "part": part, "ids": np.array(ids, np.int64).tobytes(), "sizes": sizes.tobytes(),
+            "size": len(data), "packed": packed}))
+    strings = [b.candidates(np.arange(len(b.text)), 1) for b in blocks]
+    sent = pd.concat([s.sent(b.key).to_pandas() for s, b in zip(strings, blocks)])
+    marks = repeated_text._sorted_bucket(True)(sent).to_dict("records")
+    first, at = {}, 0
+    for i, text in enumerate(texts, 1):
+        for k in range(len(text) - 49):
+            first.setdefault(text[k : k + 50], i)
+    for block, found in zip(blocks, strings):
+        got = set(found.repeated([m for m in marks if (m["low"], m["part"]) == block.key]).tolist())
+        want, at = set(), 0
+        for i in block.ids:
+            text = texts[i - 1]
+            want |= {at + k for k in range(len(text) - 49) if first[text[k : k + 50]] < i}
+            at += len(text)
+        assert got == want and got
+
+
 def test_blocks_keep_ids_apart():
     ids = [1, 1, 2, 2, 2, 2, 3, 4, 5]
     blocks = [[key for key, _ in b] for b in repeated_text.in_blocks([(i, b"x" * 10) for i in ids], 20)]
