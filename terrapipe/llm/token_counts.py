@@ -27,8 +27,10 @@ TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 CHUNK = 1 << 16
 OVERLAP = 256
-# Words whose counts one Python worker remembers before it starts anew.
+# Words whose counts one Python worker remembers before it starts anew, and their greatest
+# length: where writing has no blanks, a "word" is a whole line and hardly ever comes again.
 REMEMBERED = 1_000_000
+REMEMBERED_CHARS = 32
 
 
 @functools.lru_cache(maxsize=2)
@@ -113,7 +115,11 @@ def _count_words(tokenizer: Tokenizer, texts: list[str], known: dict[str, int])
     for i in range(0, len(new), 4096):
         part = new[i : i + 4096]
         known.update(zip(part, map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-    return [sum(map(known.__getitem__, text)) for text in words]
+    counts = [sum(map(known.__getitem__, text)) for text in words]
+    for w in new:
+        if len(w) > REMEMBERED_CHARS:
+            del known[w]
+    return counts
 
 
 def token_count(text: Column, tokenizer: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> Column:

@@ -155,6 +155,15 @@ def test_token_counts(docs, empty, rows, name):
     assert empty.select(token_counts.token_count(F.col("text"), tokenizer(name))).count() == 0
 
 
+def test_long_words_are_not_remembered():
+    loaded, known = token_counts.load(tokenizer("word_bpe_49k.json")), {}
+    texts = ["short " + "日本語" * 50, "日本語" * 50 + "\nshort", ""]
+    want = [len(loaded.encode(t, add_special_tokens=False)) for t in texts]
+    for _ in range(2):
+        assert token_counts._count_words(loaded, texts, known) == want
+        assert set(known) == {"short", ""}
+
+
 def test_repeated_passages(docs, empty, rows):
     first = {}
     for i, t, *_ in rows:
