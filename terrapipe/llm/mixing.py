@@ -3,15 +3,18 @@
 Documents that belong to the same set of sources are alike to the plan, so they
 are first added up by that membership pattern.  A min-cost flow then routes the
 words of each pattern to the sources' targets, where every further repetition of
-a document costs more than the one before.  Last, documents are selected: by size
-and, among equal sizes, in a seeded random order.
+a document costs more than the one before.  Last, documents are selected by a seed:
+it decides how the share of each size is rounded and which of equal sizes are taken.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import deque
+from collections.abc import Callable
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,21 +105,31 @@ def route(patterns: list[tuple[tuple, int]], targets: dict, repeats: int = REPEA
     return given
 
 
-def _extra(sizes: pd.DataFrame) -> pd.DataFrame:
+def _extra(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """How many documents of each size one pattern takes once more.
 
-    Every size gives the same share.  Large sizes are rounded first, and the
-    rounding error is passed on to smaller ones, which make up for it.  Only a
-    document larger than all smaller ones together can leave up to half its size.
+    Every size gives the same share, rounded up or down by chance.  Large sizes are
+    rounded first, and the error is passed on to smaller ones, which make up for it.
+    Where the smaller ones are too few for that, the nearest number is taken, so only a
+    document larger than what they can make up for leaves up to half its size.
     """
-    sizes = sizes.sort_values("size", ascending=False)
-    share, over, takes = float(sizes["share"].iloc[0]), 0.0, []
-    for size, n in zip(sizes["size"].tolist(), sizes["n"].tolist()):
-        want = n * share + (over / size if size else 0.0)
-        take = min(n, max(0, int(want + 0.5)))
-        over = (want - take) * size
-        takes.append(take)
-    return sizes.assign(extra=takes)[["pattern", "size", "extra"]]
+
+    def extra(sizes: pd.DataFrame) -> pd.DataFrame:
+        sizes = sizes.sort_values("size", ascending=False)
+        share, over, takes = float(sizes["share"].iloc[0]), 0.0, []
+        chance = np.random.default_rng([seed, zlib.crc32(sizes["pattern"].iloc[0].encode())]).random(len(sizes))
+        smaller = int((sizes["size"] * sizes["n"]).sum())
+        for size, n, up in zip(sizes["size"].tolist(), sizes["n"].tolist(), chance):
+            smaller -= size * n
+            if size > smaller * min(share, 1 - share):
+                up = 0.5
+            want = n * share + (over / size if size else 0.0)
+            take = min(n, max(0, int(want + up)))
+            over = (want - take) * size
+            takes.append(take)
+        return sizes.assign(extra=takes)[["pattern", "size", "extra"]]
+
+    return extra
 
 
 def mix(
@@ -197,7 +210,7 @@ def mix(
         .agg(F.count("*").alias("n"))
         .join(planned, "pattern")
         .groupBy("pattern")
-        .applyInPandas(_extra, "pattern string, size long, extra long")
+        .applyInPandas(_extra(seed), "pattern string, size long, extra long")
     )
     # Of each part, so many documents are still to take.
     takes = parts.join(extra, ["pattern", "size"]).select(

@@ -18,8 +18,8 @@ from terrapipe.sources.tables import table_path
 TOP = 5
 SCALE = 256
 QUERY_STEP = 50
-ROW_BLOCK = 1 << 16
-QUERY_BLOCK = 256
+ROW_BLOCK = 1 << 14
+QUERY_BLOCK = 1 << 15
 
 
 class BitSlices:
@@ -122,13 +122,15 @@ def top_matches(
 
     Both inputs have columns ``id`` and ``vector`` (array<long>).  Rows with the
     query's own id are left out, and ties go to the smaller id.  Rows without id or
-    vector take no part; of queries that repeat an id, one counts; repeated rows all
+    vector take no part; of queries that repeat an id, the
+    least vector counts; repeated rows all
     do.  Only vectors of equal length are compared.  Rows and queries are cut into
     blocks by a hash of the id, and each pair of blocks is one bounded task; blocks
-    of equal vectors stay as small as any other.
+    of equal vectors stay as small as any other.  Blocks of queries are large, so rows
+    are sent once for every ``query_block`` queries.
     """
     rows, queries = (d.select("id", "vector").where("id IS NOT NULL AND vector IS NOT NULL") for d in (rows, queries))
-    queries = queries.dropDuplicates(["id"])
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     row_blocks, query_blocks = max(1, -(-rows.count() // row_block)), max(1, -(-queries.count() // query_block))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:

@@ -5,7 +5,9 @@ names clash with those the jobs use inside.  Personal data in them is invented.
 """
 
 import hashlib
+import itertools
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -260,6 +262,44 @@ def test_route_uses_overlaps_before_repeats():
     assert given_ == {(0, 0): 100, (1, 0): 0, (1, 1): 100}
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_route_is_the_cheapest_of_all_routes(seed):
+    draw = random.Random(seed)
+    patterns = [(sources, draw.randint(1, 2)) for sources in [(0,), (0, 1), (1, 2), (0, 1, 2)][: 2 + seed % 3]]
+    targets = {s: draw.randint(0, 3) for s in range(3)}
+    arcs = [(p, s) for p, (sources, _) in enumerate(patterns) for s in sources]
+
+    def worth(flow):
+        """Words that arrive, then their cost below zero; None where a limit is broken."""
+        cost = 0
+        for p, (_, size) in enumerate(patterns):
+            used = sum(n for (q, _), n in flow.items() if q == p)
+            if used > 2 * size:
+                return None
+            cost += used + max(0, used - size)
+        if any(sum(n for (_, t), n in flow.items() if t == s) > targets[s] for s in targets):
+            return None
+        return sum(flow.values()), -cost
+
+    every = (worth(dict(zip(arcs, way))) for way in itertools.product(*[range(targets[s] + 1) for _, s in arcs]))
+    assert worth(mixing.route(patterns, targets, 2)) == max(w for w in every if w)
+
+
+def test_mix_of_overlapping_sources_follows_the_seed(spark):
+    # No two documents have the same size, so only the rounding of each size can choose between them.
+    rows = [(i, "w " * (i + 1), [["a"], ["b"], ["a", "b"], []][i % 4]) for i in range(400)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, sources array<string>")
+    chosen = []
+    for seed in (1, 1, 2):
+        documents, sources = mixing.mix(made, {"a": 1, "b": 2}, seed=seed)
+        copies = {r.doc_id: r.copies for r in documents.collect()}
+        wanted = sum(r.target for r in sources.collect())
+        assert abs(sum(n * (i + 1) for i, n in copies.items()) - wanted) <= 10
+        assert not any(copies[i] for i in range(3, 400, 4))
+        chosen.append(copies)
+    assert chosen[0] == chosen[1] != chosen[2]
+
+
 def test_quality_classifier(spark, docs, empty):
     good = [f"Plain words number {i} tell a calm story about item {i * i} near the river." for i in range(60)]
     bad = [f"buy%%% now$$$ {i}### cheap*** cheap*** cheap*** {i}&&&" for i in range(60)]

@@ -22,3 +22,9 @@ def test_top_matches_with_ties_and_odd_rows(spark):
     for blocks in ((1 << 16, 256), (40, 2)):
         assert set(map(tuple, top_matches(rows, queries, 5, *blocks).collect())) == want
     assert top_matches(rows.where("false"), queries).count() == top_matches(rows, queries.where("false")).count() == 0
+
+
+def test_least_vector_of_a_repeated_query_counts(spark):
+    rows = spark.createDataFrame([(1, [1, 0]), (2, [0, 1])], "id long, vector array<long>")
+    queries = spark.createDataFrame([(9, [5, 0]), (9, [0, 5]), (9, [5, 0])], "id long, vector array<long>")
+    assert [tuple(r) for r in top_matches(rows, queries, 1).collect()] == [(9, 1, 2, 5)]
