@@ -1,8 +1,8 @@
 """Text clean-up of spreadsheet cells and labels.
 
-Headers are compared without case, accents or extra white space.  Spark has no
-Unicode decomposition, so cells with other than ASCII characters go through a
-vectorised pandas function; plain ones are handled by column functions.
+Headers are compared without case, accents or extra white space.  Column functions do
+this for Latin letters, each of which has one plain form.  Spark has no Unicode
+decomposition, so cells with other characters go through a vectorised pandas function.
 """
 
 from __future__ import annotations
@@ -29,6 +29,19 @@ def fold(texts: pd.Series) -> pd.Series:
     return bare.str.replace(r"\s+", " ", regex=True)
 
 
+@functools.cache
+def _latin() -> tuple[str, str]:
+    """Latin characters beyond ASCII that fold to one character, and what they fold to."""
+    chars = pd.Series([chr(c) for c in range(0x80, 0x250)])
+    folded = fold(chars)
+    single = (folded.str.len() == 1) & (folded != " ")
+    return "".join(chars[single]), "".join(folded[single])
+
+
+def _unusual(cell: Column) -> Column:
+    return cell.rlike(rf"[^\x00-\x7F{_latin()[0]}]")
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _fold_arrays(arrays: pd.Series) -> pd.Series:
     cells = arrays.explode().dropna()
@@ -36,11 +49,21 @@ def _fold_arrays(arrays: pd.Series) -> pd.Series:
     return arrays.map(lambda row: [folded.get(c) for c in row], na_action="ignore")
 
 
+def has_unusual_cells(cells: Column) -> Column:
+    """Whether ``normalize_latin_cells`` is not enough for an array column; false for NULL."""
+    return F.coalesce(F.exists(cells, lambda c: F.coalesce(_unusual(c), F.lit(False))), F.lit(False))
+
+
+def normalize_latin_cells(cells: Column) -> Column:
+    """Fold every cell of an array column, where all characters are Latin ones, without Python."""
+    blanks = lambda c: F.regexp_replace(c, r"[\s\x0B\x1C-\x1F]+", " ")
+    return F.transform(cells, lambda c: F.lower(F.translate(F.trim(blanks(c)), *_latin())))
+
+
 def normalize_cells(cells: Column) -> Column:
     """Fold every cell of an array column; NULL cells and arrays stay NULL."""
-    plain = F.transform(cells, lambda c: F.lower(F.trim(F.regexp_replace(c, r"[\s\x0B\x1C-\x1F]+", " "))))
-    other = F.transform(cells, lambda c: F.when(c.rlike(r"[^\x00-\x7F]"), c))
-    return F.zip_with(plain, _fold_arrays(other), lambda a, b: F.coalesce(b, a))
+    other = F.transform(cells, lambda c: F.when(_unusual(c), c))
+    return F.zip_with(normalize_latin_cells(cells), _fold_arrays(other), lambda a, b: F.coalesce(b, a))
 
 
 def clean_label(label: Column) -> Column:

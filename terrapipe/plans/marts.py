@@ -24,7 +24,7 @@ from terrapipe.operators import quality as dq
 from terrapipe.operators.quality import composite_key, null_counts, repeated_values
 from terrapipe.schemas import WEATHER_ROWS
 from terrapipe.session import apply_session_defaults, new_run_folder
-from terrapipe.sources.tables import materialize_table, materialize_view, scan_table
+from terrapipe.sources.tables import materialize_counted, materialize_table, materialize_view, scan_table
 
 SILVER_KEYS = ["date", "location_key"]
 # Ranking of bronze rows within a key: latest load first, then the greatest
@@ -85,48 +85,38 @@ class Marts:
     root: str
 
 
-def mart_tests(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
+def mart_tests(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame, nulls: dict[str, dict]) -> DataFrame:
     """The ten declared tests as (model, test, column_name, failures, passed).
 
+    ``nulls`` has the NULLs by column of each model, as counted when it was written.
     Silver's key columns are the fact's key columns row for row (the fact is a
     projection of silver), so the silver tests read the built fact instead of
     recomputing the view.
     """
-    fact_nulls = null_counts(fact, ["date_day", "location_key"]).select(
-        F.col("date_day").alias("f_date"), F.col("location_key").alias("f_key")
-    )
     composite = repeated_values(fact, composite_key("date_day", "location_key")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    loc_nulls = null_counts(dim_location, ["location_key"]).select(F.col("location_key").alias("n"))
     loc_dupes = repeated_values(dim_location, F.col("location_key")).agg(F.count(F.lit(1)).alias("n"))
-    date_nulls = null_counts(dim_date, ["date_day"]).select(F.col("date_day").alias("n"))
     date_dupes = repeated_values(dim_date, F.col("date_day")).agg(F.count(F.lit(1)).alias("n"))
     orphans = dq.check_orphans(fact.select("location_key"), dim_location).agg(F.count(F.lit(1)).alias("n"))
 
-    def row(model: str, test: str, column: str, counts: DataFrame, value: str = "n") -> DataFrame:
+    def row(model: str, test: str, column: str, counts: DataFrame) -> DataFrame:
         return counts.select(
             F.lit(model).alias("model"),
             F.lit(test).alias("test"),
             F.lit(column).alias("column_name"),
-            F.col(value).cast(T.LongType()).alias("failures"),
+            F.col("n").cast(T.LongType()).alias("failures"),
         )
 
-    parts = [
-        row("silver_weather_daily", "not_null", "date", fact_nulls, "f_date"),
-        row("silver_weather_daily", "not_null", "location_key", fact_nulls, "f_key"),
+    counted = [(model, "not_null", column, n) for model, columns in nulls.items() for column, n in columns.items()]
+    out = fact.sparkSession.createDataFrame(counted, "model string, test string, column_name string, failures long")
+    for part in [
         row("silver_weather_daily", "unique", "date-location_key", composite),
-        row("gold_dim_location", "not_null", "location_key", loc_nulls),
         row("gold_dim_location", "unique", "location_key", loc_dupes),
-        row("gold_dim_date", "not_null", "date_day", date_nulls),
         row("gold_dim_date", "unique", "date_day", date_dupes),
-        row("gold_fct_weather_daily", "not_null", "date_day", fact_nulls, "f_date"),
-        row("gold_fct_weather_daily", "not_null", "location_key", fact_nulls, "f_key"),
         row("gold_fct_weather_daily", "relationships", "location_key", orphans),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    ]:
+        out = out.unionByName(part)
     return out.withColumn("passed", F.col("failures") == 0)
 
 
@@ -138,10 +128,20 @@ def rebuild_marts(bronze: DataFrame, places: DataFrame, root: str) -> Marts:
     evaluation of the silver window.
     """
     silver = materialize_view(silver_weather(bronze), "silver_weather_daily")
-    fact = materialize_table(fct_weather_daily(silver), f"{root}/gold_fct_weather_daily")
-    dim_date = materialize_table(dim_date_rows(fact, "date_day"), f"{root}/gold_dim_date")
-    dim_location = materialize_table(dim_location_rows(places), f"{root}/gold_dim_location")
-    tests = materialize_table(mart_tests(fact, dim_date, dim_location), f"{root}/mart_tests")
+    fact, fact_nulls = materialize_counted(
+        fct_weather_daily(silver), f"{root}/gold_fct_weather_daily", ["date_day", "location_key"]
+    )
+    dim_date, date_nulls = materialize_counted(dim_date_rows(fact, "date_day"), f"{root}/gold_dim_date", ["date_day"])
+    dim_location, location_nulls = materialize_counted(
+        dim_location_rows(places), f"{root}/gold_dim_location", ["location_key"]
+    )
+    nulls = {
+        "silver_weather_daily": {"date": fact_nulls["date_day"], "location_key": fact_nulls["location_key"]},
+        "gold_dim_location": location_nulls,
+        "gold_dim_date": date_nulls,
+        "gold_fct_weather_daily": fact_nulls,
+    }
+    tests = materialize_table(mart_tests(fact, dim_date, dim_location, nulls), f"{root}/mart_tests")
     return Marts(silver, fact, dim_date, dim_location, tests, root)
 
 

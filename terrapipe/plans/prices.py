@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from terrapipe.operators.dedupe import latest_per_key
 from terrapipe.plans import sheets
-from terrapipe.plans.marts import _bronze, fct_weather_daily, silver_weather
+from terrapipe.plans.marts import _bronze, cast_weather, fct_weather_daily, silver_weather
 from terrapipe.schemas import PRICE_COLUMNS
 from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.bronze import init_bronze, read_bronze, upsert_bronze
@@ -610,17 +610,22 @@ def price_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_changes(latest_price_per_key(spark, data_dir))
 
 
+def price_days(prices: DataFrame) -> DataFrame:
+    """Each price row once for each of the seven days that end on its date."""
+    keyed = prices.where(F.col("date").isNotNull() & F.col("location_key").isNotNull())
+    return keyed.select(
+        *PRICE_KEYS, "price",
+        F.explode(F.sequence(F.date_sub("date", 6), F.col("date"))).alias("date_day"),
+    )
+
+
 def weekly_weather(prices: DataFrame, fact: DataFrame) -> DataFrame:
     """Each price row with the weather of its place over the 7 days ending on its date.
 
     Each price row is spread over its seven days and equi-joined on
     (place, day), so no price row is paired with more than seven fact rows.
     """
-    keyed = prices.where(F.col("date").isNotNull() & F.col("location_key").isNotNull())
-    days = keyed.select(
-        *PRICE_KEYS, "price",
-        F.explode(F.sequence(F.date_sub("date", 6), F.col("date"))).alias("date_day"),
-    )
+    days = price_days(prices)
     weather = fact.where(F.col("location_key").isNotNull()).select(
         "location_key", "date_day", "temp_max", "precip_sum", F.lit(1).alias("_hit")
     )
@@ -633,10 +638,14 @@ def weekly_weather(prices: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def prices_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deduplicated weekly price next to its place's weather that week."""
+    """Each deduplicated weekly price next to its place's weather that week.
+
+    Only weather of places and days that have a price is deduplicated.
+    """
     prices = latest_price_per_key(spark, data_dir)
-    fact = fct_weather_daily(silver_weather(_bronze(spark, data_dir)))
-    return weekly_weather(prices, fact)
+    wanted = price_days(prices).select(F.col("date_day").alias("date"), "location_key")
+    bronze = cast_weather(_bronze(spark, data_dir)).join(wanted, ["date", "location_key"], "left_semi")
+    return weekly_weather(prices, fct_weather_daily(silver_weather(bronze)))
 
 
 # ---------------------------------------------------------------------------

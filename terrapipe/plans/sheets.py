@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrapipe.functions.formats import plain_decimal, sheet_date
-from terrapipe.functions.text import clean_label, normalize_cells as normalize_cell_array
+from terrapipe.functions.text import clean_label, has_unusual_cells, normalize_latin_cells
+from terrapipe.functions.text import normalize_cells as normalize_cell_array
 from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.tables import overwrite_staging, scan_table
 
@@ -92,10 +93,8 @@ def _role_position(header: Column, rules: Sequence[Sequence[str]]) -> Column:
     return F.coalesce(*tries)
 
 
-def sheet_layouts(cells: DataFrame, rules: dict | None = None, search_rows: int | None = None) -> DataFrame:
-    """Per (file, sheet) of the search area: header row, column positions and usability."""
-    rules = rules or LAYOUT_RULES
-    rows = normalized_header_rows(cells, search_rows)
+def _first_header(rows: DataFrame) -> DataFrame:
+    """Per (file, sheet) of ``rows``: ``h``, the first row whose normalised text is a header, or NULL."""
     text = F.array_join(F.col("norm"), " | ")
     is_header = F.lit(True)
     for alternatives in HEADER_TOKENS:
@@ -103,8 +102,32 @@ def sheet_layouts(cells: DataFrame, rules: dict | None = None, search_rows: int
         for t in alternatives:
             any_of = any_of | text.contains(t)
         is_header = is_header & any_of
-    first = F.min(F.when(is_header, F.struct("row_idx", "norm"))).alias("h")
-    layouts = rows.groupBy("file", "sheet_idx").agg(first)
+    return rows.groupBy("file", "sheet_idx").agg(F.min(F.when(is_header, F.struct("row_idx", "norm"))).alias("h"))
+
+
+def unsettled_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rows that may hold a header above the one in ``headers`` but need Python to be read."""
+    known = headers.select("file", "sheet_idx", F.col("h.row_idx").alias("_found"))
+    above = F.col("_found").isNull() | (F.col("row_idx") < F.col("_found"))
+    return cells.where(has_unusual_cells(F.col("cells"))).join(known, ["file", "sheet_idx"]).where(above).drop("_found")
+
+
+def first_headers(cells: DataFrame) -> DataFrame:
+    """Per (file, sheet): ``h``, its first header row in any depth, or NULL.
+
+    Rows in Latin letters are searched first, without Python.  Of the others, only
+    those above the header found so far are looked at.
+    """
+    latin = F.when(~has_unusual_cells(F.col("cells")), normalize_latin_cells(F.col("cells")))
+    found = _first_header(cells.select("file", "sheet_idx", "row_idx", latin.alias("norm")))
+    earlier = _first_header(normalized_header_rows(unsettled_rows(cells, found))).withColumnRenamed("h", "earlier")
+    return found.join(earlier, ["file", "sheet_idx"], "left").select("file", "sheet_idx", F.least("h", "earlier").alias("h"))
+
+
+def sheet_layouts(cells: DataFrame, rules: dict | None = None, search_rows: int | None = None) -> DataFrame:
+    """Per (file, sheet) of the search area: header row, column positions and usability."""
+    rules = rules or LAYOUT_RULES
+    layouts = first_headers(cells) if search_rows is None else _first_header(normalized_header_rows(cells, search_rows))
     header = F.col("h.norm")
     out = layouts.select(
         "file", "sheet_idx", F.col("h.row_idx").alias("header_row"),

@@ -1,9 +1,8 @@
 """Reports over the weather tables: freshness, coverage, revisions and replays.
 
 All of them are aggregations with partial (map-side) aggregation, so a hot
-place costs no more than its share of the scan; the only joins are against
-dimensions whose size is bounded by the calendar (dates) or are left to
-adaptive execution (places).
+place costs no more than its share of the scan; the only join, with the places,
+is left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import types as T
 from terrapipe.plans.marts import (
     FACT_SQL,
     _bronze,
-    cast_weather,
-    dim_date_rows,
     fct_weather_daily,
     silver_weather,
 )
@@ -35,16 +32,10 @@ def latest_day_per_location(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Per place and calendar month: days, mean and max of temp_max, min of temp_min, total rain.
-
-    The month label comes from the date dimension; it has one row per calendar
-    day, so it is broadcast.
-    """
-    months = F.broadcast(dim_date.select("date_day", "year_month"))
+def monthly_summary(fact: DataFrame) -> DataFrame:
+    """Per place and calendar month: days, mean and max of temp_max, min of temp_min, total rain."""
     return (
-        fact.join(months, "date_day", "left")
-        .groupBy("location_key", "year_month")
+        fact.groupBy("location_key", F.date_format("date_day", "yyyy-MM").alias("year_month"))
         .agg(
             F.count(F.lit(1)).alias("days"),
             F.avg("temp_max").alias("avg_temp_max"),
@@ -89,14 +80,17 @@ def monthly_extremes(fact: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(fact: DataFrame) -> DataFrame:
-    """Per place: first and last day, days present and calendar days missing in between."""
+    """Per place: first and last day, days present and calendar days missing in between.
+
+    The fact has each day of a place once, so its rows are its days.
+    """
     return (
         fact.where(F.col("location_key").isNotNull())
         .groupBy("location_key")
         .agg(
             F.min("date_day").alias("first_date"),
             F.max("date_day").alias("last_date"),
-            F.count_distinct("date_day").alias("days_present"),
+            F.count("date_day").alias("days_present"),
         )
         .withColumn(
             "days_missing",
@@ -196,9 +190,7 @@ def latest_weather_per_location(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact summarised per place and calendar month."""
-    bronze = _bronze(spark, data_dir)
-    fact = fct_weather_daily(silver_weather(bronze))
-    return monthly_summary(fact, dim_date_rows(cast_weather(bronze), "date"))
+    return monthly_summary(_fact(spark, data_dir))
 
 
 def weather_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

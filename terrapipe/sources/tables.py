@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from terrapipe.schemas import TABLES
 
@@ -51,6 +52,14 @@ def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def materialize_counted(df: DataFrame, path: str, not_null: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Rebuild a table as ``materialize_table`` does, and count the NULLs of ``not_null`` in the same pass."""
+    seen = Observation()
+    counts = [F.count_if(F.col(c).isNull()).alias(c) for c in not_null]
+    table = materialize_table(df.observe(seen, *counts), path)
+    return table, seen.get
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a DataFrame as a temporary view, recomputed on every read."""
     df.createOrReplaceTempView(name)

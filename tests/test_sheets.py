@@ -1,9 +1,10 @@
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from terrapipe.functions.text import normalize_cells
+from terrapipe.functions.text import fold, normalize_cells
 from terrapipe.plans import sheets
 from terrapipe.schemas import SHEET_CELLS
 
@@ -31,6 +32,30 @@ def test_cells_are_folded(spark):
     assert got == [["preco medio revenda", "no", "fi", "municipio", None, "a b", "data final", ""], None, []]
 
 
+def test_every_latin_character_is_folded_as_python_does(spark):
+    cells = [text for c in map(chr, range(0x80, 0x250)) for text in (c, f"A{c} {c}b")]
+    (got,) = spark.createDataFrame([(cells,)], "cells array<string>").select(normalize_cells(F.col("cells"))).first()
+    assert got == fold(pd.Series(cells)).tolist()
+
+
+def test_header_far_down_ends_the_search(spark):
+    rows = [("f.xlsx", 0, i, [f"row {i}", "preço ﬁxo"]) for i in range(6000)]
+    rows[5000] = ("f.xlsx", 0, 5000, list(HEADER))
+    rows += [("g.xlsx", 0, 0, list(HEADER)), ("g.xlsx", 0, 1, ["ﬁ"])]
+    # A header that only Python can read counts where it comes first.
+    rows += [("h.xlsx", 0, 3, ["\uff35\uff26", *HEADER[1:2], *HEADER[3:]]), ("h.xlsx", 0, 9, list(HEADER))]
+    rows += [("i.xlsx", 0, 0, None)]
+    cells = spark.createDataFrame(rows, SHEET_CELLS)
+    found = sheets.sheet_layouts(cells).select("file", "header_row", "usable").collect()
+    assert {tuple(r) for r in found} == {
+        ("f.xlsx", 5000, True), ("g.xlsx", 0, True), ("h.xlsx", 3, True), ("i.xlsx", None, False)}
+    # Of the first sheet only the rows above its header are left to Python, of the second none.
+    latin = spark.createDataFrame([("f.xlsx", 0, (5000, [])), ("g.xlsx", 0, (0, []))],
+                                  "file string, sheet_idx int, h struct<row_idx: int, norm: array<string>>")
+    left = sheets.unsettled_rows(cells, latin)
+    assert left.groupBy("file").count().collect() == [("f.xlsx", 5000)]
+
+
 HEADER = ["DATA INICIAL", "DATA FINAL", "ESTADO", "MUNICÍPIO", "PRODUTO",
           "PREÇO MÍNIMO REVENDA", "PREÇO MÉDIO REVENDA"]
 BODY = [

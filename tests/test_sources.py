@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from terrapipe.operators.upsert import merge_rows
 from terrapipe.schemas import WEATHER_ROWS
 from terrapipe.sources.fetch import UrllibTransport, fetch_failures, fetch_urls
-from terrapipe.sources.workbooks import decode_workbook, read_workbooks
+from terrapipe.sources.workbooks import decode_workbook, read_workbook_folder, read_workbooks
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -127,3 +127,12 @@ def test_upsert_is_idempotent_and_leaves_other_keys(spark, target_rows, batch_ro
     untouched = [r for r in target_rows if (r[0], r[1]) not in seen or r[1] is None]
     got_untouched = [r for r in a if (r[0].day, r[1]) not in seen or r[1] is None]
     assert len(got_untouched) == len(untouched)
+
+
+def test_folder_of_workbooks(spark, scratch):
+    os.makedirs(f"{scratch}/later")
+    for name in ("a.xlsx", "later/b.xlsx", "notes.txt"):
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(hand_workbook())
+    found = {(r.file.rsplit("/", 1)[1], r.sheet_idx) for r in read_workbook_folder(spark, scratch, 1).collect()}
+    assert found == {("a.xlsx", 0), ("b.xlsx", 0)}
