@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from terrapipe.functions.text import fold, normalize_cells
+from terrapipe.functions.text import fold, has_unusual_cells, latin_spellings, normalize_cells
 from terrapipe.plans import sheets
 from terrapipe.schemas import SHEET_CELLS
 
@@ -38,6 +38,19 @@ def test_every_latin_character_is_folded_as_python_does(spark):
     assert got == fold(pd.Series(cells)).tolist()
 
 
+def test_words_are_found_in_latin_text_as_it_stands(spark):
+    found = lambda text: F.lit(text).rlike(latin_spellings("municip"))
+    texts = {"MUNICÍPIO": True, "o \u1d0dunicipio": False, "Mũñįçîpe": True, "muni cipio": False, "município": True}
+    assert spark.range(1).select(*[found(t) for t in texts]).first() == tuple(texts.values())
+    # Each Latin character counts as the letter it is folded to.
+    latin = pd.Series(list(map(chr, range(0x80, 0x250))))
+    rows = spark.createDataFrame([(c, [None, f"a{c}"], f) for c, f in zip(latin, fold(latin)) if f in "municp" and f],
+                                 "c string, cells array<string>, letter string")
+    for letter in "municp":
+        same = F.col("c").rlike(latin_spellings(letter)) == (F.col("letter") == letter)
+        assert rows.where(~same | has_unusual_cells(F.col("cells"))).count() == 0
+
+
 def test_header_far_down_ends_the_search(spark):
     rows = [("f.xlsx", 0, i, [f"row {i}", "preço ﬁxo"]) for i in range(6000)]
     rows[5000] = ("f.xlsx", 0, 5000, list(HEADER))
