@@ -10,40 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapipe.operators.dedupe import latest_per_key
 from terrapipe.plans.marts import SILVER_ORDER, _bronze
 from terrapipe.plans.prices import LATEST_PRICE_PER_KEY_SQL, latest_price_per_key
 
 MEASURES = ["temp_max", "temp_min", "precip_sum"]
+# What ranks the rows of a day and place, down to the last measure.
+VERSION = SILVER_ORDER[:1 + max(map(SILVER_ORDER.index, MEASURES))]
 
 
 def prices_with_known_weather(prices: DataFrame, weather: DataFrame) -> DataFrame:
     """Each price with the weather of its week as it was known when the price was loaded.
 
     A day counts with the latest row loaded not later than the price (``known_days``).
-    ``revised_days`` of them have other measures by now.  Only rows of a price's place
-    and week are looked at, and each task passes on one row per price and day.
+    ``revised_days`` of them have other measures by now.  Weather crosses the network
+    once: the few prices of a place and day go to its weather rows, where both versions
+    are found.
     """
     keys = ["date", "location_key", "product"]
     priced = prices.where(F.col("date").isNotNull() & F.col("location_key").isNotNull())
-    days = priced.select(
-        *keys, F.col("ingested_at").alias("_known_at"),
-        F.explode(F.sequence(F.date_sub("date", 6), F.col("date"))).alias("_day"),
-    )
-    wanted = days.select(F.col("_day").alias("date"), "location_key").distinct()
-    near = weather.join(wanted, ["date", "location_key"], "left_semi")
-    now = latest_per_key(near, ["date", "location_key"], SILVER_ORDER).select(
-        F.col("date").alias("_day"), "location_key", F.struct(*MEASURES).alias("_now")
-    )
-    versions = near.where(F.col("ingested_at").isNotNull()).select(
-        F.col("date").alias("_day"), "location_key", F.struct(*SILVER_ORDER).alias("_row")
+    wanted = priced.select(
+        "location_key", F.explode(F.sequence(F.date_sub("date", 6), F.col("date"))).alias("_day"),
+        F.struct("date", "product", F.col("ingested_at").alias("known_at")).alias("_price"),
+    ).groupBy("_day", "location_key").agg(F.collect_list("_price").alias("_prices"))
+    versions = weather.select(F.col("date").alias("_day"), "location_key", F.struct(*VERSION).alias("_version"))
+    near = versions.join(wanted, ["_day", "location_key"]).select(
+        "_day", "location_key", "_version", F.explode("_prices").alias("_price")
     )
+    in_time = F.col("_version.ingested_at") <= F.col("_price.known_at")
     known = (
-        days.join(versions, ["_day", "location_key"])
-        .where(F.col("_row.ingested_at") <= F.col("_known_at"))
-        .groupBy(*keys, "_day")
-        .agg(F.max("_row").alias("_row"))
-        .join(now, ["_day", "location_key"])
+        near.groupBy("_day", "location_key", F.col("_price.date").alias("date"), F.col("_price.product").alias("product"))
+        .agg(F.max("_version").alias("_now"), F.max(F.when(in_time, F.col("_version"))).alias("_row"))
+        .where(F.col("_row").isNotNull())
     )
     revised = F.lit(False)
     for m in MEASURES:

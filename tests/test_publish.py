@@ -68,6 +68,16 @@ def test_prices_see_only_weather_loaded_before_them(spark):
         ("a", 2, 1, 20.0, 2.0), ("b", 0, 0, None, None)}
 
 
+def test_weather_is_read_once_for_all_prices(spark):
+    weather_rows = spark.range(5).selectExpr(
+        "DATE'2024-03-09' AS date", "string(id) AS location_key", *[f"double(id) AS {c}" for c in marts.SILVER_ORDER[1:6]],
+        "'s' AS source", "TIMESTAMP'2024-03-10' AS ingested_at")
+    prices = spark.createDataFrame([(dt.date(2024, 3, 9), "3", "etanol", 5.0, "BRL", "u", "s", AT)], PRICE_ROWS)
+    got = known_weather.prices_with_known_weather(prices, weather_rows)
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Range (") == 1
+    assert [(r.known_days, r.avg_temp_max) for r in got.collect()] == [(1, 3.0)]
+
+
 def test_only_failed_responses_are_requested_again(spark, scratch):
     day = dt.date(2024, 3, 1)
     body = lambda temp: json.dumps({"daily": {"time": ["2024-03-01"], "temperature_2m_max": [temp],
