@@ -7,14 +7,15 @@ their target values; nothing is deleted.  Keys compare with ``=``, so a NULL
 key part never matches and such batch rows are inserted on every load.  The
 batch must hold each non-NULL key at most once (callers validate this).
 
-The two sides meet in one full outer join, shuffled on the key.
+Both sides cross the network once, dealt by ranges of the key.  The result keeps that
+order, so a table partitioned by its first key can be written from it as it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,25 +25,20 @@ def merge_rows(
     keys: Sequence[str],
     update_cols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Merge ``batch`` into ``target`` with one full outer join on ``keys``."""
+    """Merge ``batch`` into ``target``; the result is dealt by ranges of ``keys``."""
     if update_cols is None:
         update_cols = [c for c in batch.columns if c not in keys]
-    t = target.withColumn("_in_target", F.lit(True)).alias("t")
-    s = batch.withColumn("_in_batch", F.lit(True)).alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
-    joined = t.join(s, cond, "full_outer")
-    in_batch = F.col("s._in_batch").isNotNull()
-    in_target = F.col("t._in_target").isNotNull()
-    out = []
-    for c in target.columns:
-        if c in keys:
-            value = F.when(in_target, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
-        elif c in update_cols:
-            value = F.when(in_batch, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-        elif c in batch.columns:
-            value = F.when(in_target, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
-        else:
-            value = F.col(f"t.{c}")
-        out.append(value.alias(c))
-    return joined.select(*out)
-
+    rows = target.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    same_key = Window.partitionBy(*keys)
+    update = F.first(F.when(F.col("_new"), F.struct(*update_cols)), ignorenulls=True).over(same_key)
+    comparable = F.lit(True)
+    for k in keys:
+        comparable = comparable & F.col(k).isNotNull()
+    met = rows.repartitionByRange(*keys).select(
+        "*", F.when(comparable, update).alias("_update"), (comparable & F.min("_new").over(same_key).eqNullSafe(False)).alias("_known")
+    )
+    updated = F.col("_update").isNotNull()
+    return met.where(~(F.col("_new") & F.col("_known"))).select(*[
+        F.when(updated, F.col(f"_update.{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
+        for c in target.columns
+    ])

@@ -39,13 +39,11 @@ def replace_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows with a month column in place of the months they belong to, or beside them."""
     # Rebalance on the month: adaptive execution gathers each month into few
     # files and still splits a month that holds a large share of the rows.
-    (
-        df.hint("rebalance", PARTITION)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    _write_months(df.hint("rebalance", PARTITION), path, mode)
+
+
+def _write_months(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
 
 
 def init_bronze(rows: DataFrame, path: str, date_col: str = "date") -> None:
@@ -96,12 +94,17 @@ def upsert_bronze(
     date_col: str = "date",
     base: DataFrame | None = None,
 ) -> None:
-    """Merge ``batch`` into the bronze table at ``path``, rewriting only touched months."""
+    """Merge ``batch`` into the bronze table at ``path``, rewriting only touched months.
+
+    Rows are dealt by ranges of their date and the other keys, so each task has few months
+    to write and they need not be dealt again.
+    """
     columns = TABLES[name].fieldNames()
     b = with_month(batch.select(*columns), date_col)
     target = touched_months(spark, path, TABLES[name], b, base, date_col)
-    merged = merge_rows(target.select(*columns), b.drop(PARTITION), keys, update_cols)
-    replace_months(with_month(merged, date_col), path)
+    ranges = [date_col, *[k for k in keys if k != date_col]]
+    merged = merge_rows(target.select(*columns), b.drop(PARTITION), ranges, update_cols)
+    _write_months(with_month(merged, date_col), path)
 
 
 def insert_missing(

@@ -129,6 +129,13 @@ def test_upsert_is_idempotent_and_leaves_other_keys(spark, target_rows, batch_ro
     assert len(got_untouched) == len(untouched)
 
 
+def test_upsert_deals_rows_once(spark):
+    target, batch = (spark.range(n).selectExpr("id", "id % 7 AS k", f"{n} AS v") for n in (50, 60))
+    merged = merge_rows(target, batch, ["id", "k"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert merged.where("v = 60").count() == merged.count() == 60
+
+
 def test_folder_of_workbooks(spark, scratch):
     os.makedirs(f"{scratch}/later")
     for name in ("a.xlsx", "later/b.xlsx", "notes.txt"):
