@@ -29,6 +29,17 @@ def repeated_values(df: DataFrame, value: Column, name: str = "key_value") -> Da
     )
 
 
+def repeats_among_unique(df: DataFrame, value: Column, name: str = "key_value") -> DataFrame:
+    """:func:`repeated_values` for a column that should be unique.
+
+    Short hashes cross the network first, and then only the values whose hash repeats.
+    """
+    values = df.select(value.alias(name)).where(F.col(name).isNotNull())
+    hashed = values.select(name, F.xxhash64(name).alias("_hash"))
+    suspects = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    return repeated_values(hashed.join(suspects, "_hash", "left_semi"), F.col(name), name)
+
+
 def composite_key(date_col: str, key_col: str) -> Column:
     """``yyyy-MM-dd-<key>``; NULL when either part is NULL (``concat`` semantics)."""
     return F.concat(F.date_format(F.col(date_col), "yyyy-MM-dd"), F.lit("-"), F.col(key_col))

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from terrapipe.operators.dedupe import latest_per_key
 from terrapipe.operators import quality as dq
-from terrapipe.operators.quality import composite_key, null_counts, repeated_values
+from terrapipe.operators.quality import composite_key, null_counts, repeated_values, repeats_among_unique
 from terrapipe.schemas import WEATHER_ROWS
 from terrapipe.session import apply_session_defaults, new_run_folder
 from terrapipe.sources.tables import materialize_counted, materialize_table, materialize_view, scan_table
@@ -93,7 +93,7 @@ def mart_tests(fact: DataFrame, dim_date: DataFrame, dim_location: DataFrame, nu
     projection of silver), so the silver tests read the built fact instead of
     recomputing the view.
     """
-    composite = repeated_values(fact, composite_key("date_day", "location_key")).agg(
+    composite = repeats_among_unique(fact, composite_key("date_day", "location_key")).agg(
         F.count(F.lit(1)).alias("n")
     )
     loc_dupes = repeated_values(dim_location, F.col("location_key")).agg(F.count(F.lit(1)).alias("n"))
