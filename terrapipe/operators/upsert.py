@@ -7,8 +7,8 @@ their target values; nothing is deleted.  Keys compare with ``=``, so a NULL
 key part never matches and such batch rows are inserted on every load.  The
 batch must hold each non-NULL key at most once (callers validate this).
 
-Both sides cross the network once, dealt by ranges of the key.  The result keeps that
-order, so a table partitioned by its first key can be written from it as it is.
+Both sides cross the network once.  Dealt by ranges of the key, the result can be written
+as it is to a table partitioned by the first key.
 """
 
 from __future__ import annotations
@@ -24,8 +24,13 @@ def merge_rows(
     batch: DataFrame,
     keys: Sequence[str],
     update_cols: Sequence[str] | None = None,
+    in_ranges: bool = False,
 ) -> DataFrame:
-    """Merge ``batch`` into ``target``; the result is dealt by ranges of ``keys``."""
+    """Merge ``batch`` into ``target``.
+
+    ``in_ranges`` deals the result by ranges of ``keys``.  Spark samples both sides for
+    that, so they should be cheap to read.
+    """
     if update_cols is None:
         update_cols = [c for c in batch.columns if c not in keys]
     rows = target.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)), allowMissingColumns=True)
@@ -34,7 +39,7 @@ def merge_rows(
     comparable = F.lit(True)
     for k in keys:
         comparable = comparable & F.col(k).isNotNull()
-    met = rows.repartitionByRange(*keys).select(
+    met = (rows.repartitionByRange(*keys) if in_ranges else rows).select(
         "*", F.when(comparable, update).alias("_update"), (comparable & F.min("_new").over(same_key).eqNullSafe(False)).alias("_known")
     )
     updated = F.col("_update").isNotNull()

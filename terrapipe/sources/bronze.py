@@ -103,7 +103,7 @@ def upsert_bronze(
     b = with_month(batch.select(*columns), date_col)
     target = touched_months(spark, path, TABLES[name], b, base, date_col)
     ranges = [date_col, *[k for k in keys if k != date_col]]
-    merged = merge_rows(target.select(*columns), b.drop(PARTITION), ranges, update_cols)
+    merged = merge_rows(target.select(*columns), b.drop(PARTITION), ranges, update_cols, in_ranges=True)
     _write_months(with_month(merged, date_col), path)
 
 
