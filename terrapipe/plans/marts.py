@@ -41,7 +41,8 @@ def cast_weather(bronze: DataFrame) -> DataFrame:
 
 def silver_weather(bronze: DataFrame) -> DataFrame:
     """Latest whole row per (date, location_key) of strictly typed bronze weather."""
-    return latest_per_key(cast_weather(bronze), SILVER_KEYS, SILVER_ORDER)
+    # Rows are shuffled in the order of the keys: those of a place have much in common and compress well.
+    return latest_per_key(cast_weather(bronze), SILVER_KEYS[::-1], SILVER_ORDER)
 
 
 def fct_weather_daily(silver: DataFrame) -> DataFrame:

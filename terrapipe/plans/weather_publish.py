@@ -21,24 +21,28 @@ FACT = "gold_fct_weather_daily"
 MEASURES = ["temp_max", "temp_min", "precip_sum"]
 
 
-def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows of ``new`` that ``old`` lacks or has with other measures, with the former values.
+def with_former(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of ``new`` with their ``change`` against ``old`` and the former values.
 
     Rows are matched on day and place, a missing place being a place of its own.
-    ``change`` is ``insert`` or ``update``; NULL equals only NULL.
+    ``change`` is ``insert``, ``update`` or, for equal measures, NULL; NULL equals only NULL.
+    Both sides have each day and place once.  Facts that were just ranked lie together by
+    day and place already, so they are not shuffled again.
     """
-    former = old.select(
-        F.col("date_day").alias("_day"), F.col("location_key").alias("_key"),
-        *[F.col(m).alias(f"old_{m}") for m in MEASURES],
+    columns = ["date_day", "location_key", *MEASURES]
+    sides = new.select(*columns, F.lit(True).alias("_new")).unionByName(
+        old.where(F.col("date_day").isNotNull()).select(*columns, F.lit(False).alias("_new"))
     )
-    joined = new.join(
-        former, (F.col("date_day") == F.col("_day")) & F.col("location_key").eqNullSafe(F.col("_key")), "left"
+    matched = sides.groupBy("date_day", "location_key").agg(
+        F.max("_new").alias("_is_new"), F.min("_new").alias("_inserted"),
+        *[F.max(F.when(F.col("_new"), F.col(m))).alias(m) for m in MEASURES],
+        *[F.max(F.when(~F.col("_new"), F.col(m))).alias(f"old_{m}") for m in MEASURES],
     )
-    is_new, differs = F.col("_day").isNull(), F.lit(False)
+    differs = F.lit(False)
     for m in MEASURES:
         differs = differs | ~F.col(m).eqNullSafe(F.col(f"old_{m}"))
-    return joined.where(is_new | differs).select(
-        "date_day", "location_key", F.when(is_new, "insert").otherwise("update").alias("change"),
+    return matched.where("_is_new").select(
+        "date_day", "location_key", F.when(F.col("_inserted"), "insert").when(differs, "update").alias("change"),
         *MEASURES, *[f"old_{m}" for m in MEASURES],
     )
 
@@ -61,12 +65,13 @@ def publish_changes(
     """
     touched = with_month(batch, "date").select("month").distinct()
     rows = touched_months(spark, bronze_path, WEATHER_ROWS, touched, bronze_base)
-    new = overwrite_staging(with_month(fct_weather_daily(silver_weather(rows)), "date_day"), f"{root}/touched_fact")
     old = touched_months(spark, fact_path, FACT_WEATHER_DAILY, touched, fact_base, "date_day")
-    changes = overwrite_staging(fact_changes(old, new.drop("month")), f"{root}/changes")
+    new = overwrite_staging(with_former(old, fct_weather_daily(silver_weather(rows))), f"{root}/touched_fact")
+    changes = overwrite_staging(new.where("change IS NOT NULL"), f"{root}/changes")
     months = months_of(with_month(changes, "date_day"))
     if months:
-        replace_months(new.where(F.col("month").isin(list(months))), fact_path)
+        fact = with_month(new.select("date_day", "location_key", *MEASURES), "date_day")
+        replace_months(fact.where(F.col("month").isin(list(months))), fact_path)
     return changes
 
 

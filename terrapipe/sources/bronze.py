@@ -130,7 +130,9 @@ def touched_months(spark: SparkSession, path: str, schema: T.StructType, batch:
     wanted = F.col(PARTITION).isin([m for m in months if m is not None])
     if None in months:
         wanted = wanted | F.col(PARTITION).isNull()
-    if base is None:
+    written = months if base is None else months_of(stored)
+    if months <= written:
         return stored.where(wanted)
-    rest = with_month(base.where(_in_months(date_col, months - months_of(stored))), date_col)
-    return stored.where(wanted).unionByName(rest.select(*stored.columns))
+    rest = with_month(base.where(_in_months(date_col, months - written)), date_col).select(*stored.columns)
+    # Rows from one place only keep the order and partitions that they have there.
+    return stored.where(wanted).unionByName(rest) if months & written else rest

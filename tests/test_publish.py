@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrapipe.plans import known_weather, marts, weather, weather_publish
 from terrapipe.schemas import PRICE_ROWS, WEATHER_RESPONSES, WEATHER_ROWS
@@ -53,6 +54,15 @@ def test_only_changed_months_are_published(spark, scratch):
         {(6, None, "update", None, 6.0), (9, "a", "insert", 1.0, None)}, {"month=2024-06", "month=2024-09"})
 
 
+def test_ranked_facts_are_compared_without_another_shuffle(spark, sf0001):
+    old = marts.fact_from_bronze(spark, sf0001)
+    new = old.withColumn("temp_max", F.col("temp_max") + 1)
+    compared = weather_publish.with_former(old, new)
+    assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    changes = {r.change for r in compared.where("temp_max IS NOT NULL").collect()}
+    assert changes == {"update"} and compared.count() == old.count()
+
+
 def test_prices_see_only_weather_loaded_before_them(spark):
     day = dt.date(2024, 3, 9)
     at = lambda d: dt.datetime(2024, 3, d)
