@@ -25,9 +25,13 @@ def merge_rows(
     keys: Sequence[str],
     update_cols: Sequence[str] | None = None,
     in_ranges: bool = False,
+    latest_by: Sequence[str] = (),
 ) -> DataFrame:
     """Merge ``batch`` into ``target``.
 
+    ``latest_by`` names update columns by which rows compare, NULL lowest: a target row
+    that is greater in them than its batch row keeps its values.
+
     ``in_ranges`` deals the result by ranges of ``keys``.  Spark samples both sides for
     that, so they should be cheap to read.
     """
@@ -43,6 +47,8 @@ def merge_rows(
         "*", F.when(comparable, update).alias("_update"), (comparable & F.min("_new").over(same_key).eqNullSafe(False)).alias("_known")
     )
     updated = F.col("_update").isNotNull()
+    if latest_by:
+        updated = updated & (F.struct(*[f"_update.{c}" for c in latest_by]) >= F.struct(*latest_by))
     return met.where(~(F.col("_new") & F.col("_known"))).select(*[
         F.when(updated, F.col(f"_update.{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
         for c in target.columns

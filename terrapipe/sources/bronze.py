@@ -56,16 +56,20 @@ def months_of(rows: DataFrame) -> set[str | None]:
     return {row[0] for row in rows.select(PARTITION).distinct().collect()}
 
 
-def _in_months(date_col: str, months: Iterable[str | None]) -> Column:
+def in_months(date_col: str, months: Iterable[str | None]) -> Column:
     """Whether a date lies in one of the months, as date ranges that a scan can use to skip rows."""
-    found = F.lit(False)
-    for month in sorted(months, key=str):
-        if month is None:
-            found = found | F.col(date_col).isNull()
+    spans: list[list[dt.date]] = []
+    for month in sorted(m for m in months if m is not None):
+        first = dt.date.fromisoformat(f"{month}-01")
+        last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
+        # Months in a row share a range: a condition for each would be too long to compile.
+        if spans and first - spans[-1][1] == dt.timedelta(1):
+            spans[-1][1] = last
         else:
-            first = dt.date.fromisoformat(f"{month}-01")
-            last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
-            found = found | F.col(date_col).between(F.lit(first), F.lit(last))
+            spans.append([first, last])
+    found = F.col(date_col).isNull() if None in months else F.lit(False)
+    for first, last in spans:
+        found = found | F.col(date_col).between(F.lit(first), F.lit(last))
     return F.coalesce(found, F.lit(False))
 
 
@@ -80,7 +84,7 @@ def read_bronze(spark: SparkSession, path: str, name: str, base: DataFrame | Non
     stored = _stored(spark, path, TABLES[name])
     if base is None:
         return stored.select(*columns)
-    rest = base.where(~_in_months(date_col, months_of(stored)))
+    rest = base.where(~in_months(date_col, months_of(stored)))
     return stored.select(*columns).unionByName(rest.select(*columns))
 
 
@@ -94,16 +98,22 @@ def upsert_bronze(
     date_col: str = "date",
     base: DataFrame | None = None,
 ) -> None:
-    """Merge ``batch`` into the bronze table at ``path``, rewriting only touched months.
+    """Merge ``batch`` into the bronze table at ``path``, rewriting only touched months."""
+    columns = TABLES[name].fieldNames()
+    b = with_month(batch.select(*columns), date_col)
+    target = touched_months(spark, path, TABLES[name], b, base, date_col)
+    merge_months(target.select(*columns), b.drop(PARTITION), path, keys, update_cols, date_col)
+
+
+def merge_months(target: DataFrame, batch: DataFrame, path: str, keys: Sequence[str], update_cols: Sequence[str],
+                 date_col: str = "date", latest_by: Sequence[str] = ()) -> None:
+    """Merge ``batch`` into ``target``, the rows of its months, and write these months at ``path``.
 
     Rows are dealt by ranges of their date and the other keys, so each task has few months
     to write and they need not be dealt again.
     """
-    columns = TABLES[name].fieldNames()
-    b = with_month(batch.select(*columns), date_col)
-    target = touched_months(spark, path, TABLES[name], b, base, date_col)
     ranges = [date_col, *[k for k in keys if k != date_col]]
-    merged = merge_rows(target.select(*columns), b.drop(PARTITION), ranges, update_cols, in_ranges=True)
+    merged = merge_rows(target, batch, ranges, update_cols, in_ranges=True, latest_by=latest_by)
     _write_months(with_month(merged, date_col), path)
 
 
@@ -133,6 +143,6 @@ def touched_months(spark: SparkSession, path: str, schema: T.StructType, batch:
     written = months if base is None else months_of(stored)
     if months <= written:
         return stored.where(wanted)
-    rest = with_month(base.where(_in_months(date_col, months - written)), date_col).select(*stored.columns)
+    rest = with_month(base.where(in_months(date_col, months - written)), date_col).select(*stored.columns)
     # Rows from one place only keep the order and partitions that they have there.
     return stored.where(wanted).unionByName(rest) if months & written else rest

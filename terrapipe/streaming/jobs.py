@@ -33,9 +33,9 @@ from terrapipe.plans.marts import SILVER_KEYS, SILVER_ORDER, cast_weather
 from terrapipe.plans.weather import WEATHER_KEYS, applied_run_rows, checked_responses, rejected_runs, status_of
 from terrapipe.schemas import LISTING_PAGES, PRICE_COLUMNS, TABLES, WEATHER_COLUMNS, WEATHER_ROWS
 from terrapipe.session import apply_session_defaults, new_run_folder
-from terrapipe.sources.bronze import init_bronze, read_bronze, touched_months
+from terrapipe.sources.bronze import init_bronze, merge_months, read_bronze, touched_months
 from terrapipe.operators.upsert import merge_rows
-from terrapipe.sources.tables import run_once, scan_table, table_path
+from terrapipe.sources.tables import run_once, scan_path, scan_table, table_path
 from terrapipe.streaming.buckets import init_rows, kept_rows, log_batch, logged, replace_rows
 
 MONTH = "month"
@@ -131,8 +131,11 @@ ORDERED_WEATHER = T.StructType([
 ])
 
 
-def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: str):
-    """Batch function upserting the valid runs of a batch of responses into bronze."""
+def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: str, base: DataFrame | None = None):
+    """Batch function upserting the valid runs of a batch of responses into bronze.
+
+    ``base`` has the rows of the months that the table at ``bronze_path`` does not hold yet.
+    """
     values = [c for c in WEATHER_COLUMNS if c not in WEATHER_KEYS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -149,20 +152,12 @@ def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: s
         unkeyed = rows.where(F.col("location_key").isNull())
         new = _with_month(keyed.unionByName(unkeyed).select(*ORDERED_WEATHER.fieldNames())).persist()
         runs = status.where("applied").select(F.col("run_id").alias("_run_id"))
-        current = touched_months(spark, bronze_path, ORDERED_WEATHER, new)
-        cur_keyed = current.where(F.col("location_key").isNotNull()).alias("t")
+        current = touched_months(spark, bronze_path, ORDERED_WEATHER, new, base).drop(MONTH)
         # NULL-place rows are inserted once per run: drop this batch's runs first (replays).
         cur_null = current.where(F.col("location_key").isNull()).join(runs, "_run_id", "left_anti")
-        b = new.where(F.col("location_key").isNotNull()).withColumn("_new", F.lit(True)).alias("b")
-        j = cur_keyed.join(b, [F.col(f"t.{k}") == F.col(f"b.{k}") for k in WEATHER_KEYS], "full_outer")
-        has_t, has_b = F.col("t.date").isNotNull(), F.col("b._new").isNotNull()
-        newer = F.struct(F.col("b._run_at"), F.col("b._run_id")) >= F.struct(F.col("t._run_at"), F.col("t._run_id"))
-        take_b = has_b & (~has_t | F.col("t._run_at").isNull() | newer)
-        merged = j.select(*[
-            F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in ORDERED_WEATHER.fieldNames()
-        ])
-        out = _with_month(merged).unionByName(cur_null).unionByName(new.where(F.col("location_key").isNull()))
-        _replace_months(out, bronze_path)
+        kept = current.where(F.col("location_key").isNotNull()).unionByName(cur_null)
+        order = ["_run_at", "_run_id"]
+        merge_months(kept, new.drop(MONTH), bronze_path, WEATHER_KEYS, [*values, *order], latest_by=order)
         for df in (new, status, checked):
             df.unpersist()
 
@@ -171,15 +166,23 @@ def response_batch_writer(spark: SparkSession, bronze_path: str, rejects_path: s
 
 def maintain_bronze_from_responses(spark: SparkSession, target: DataFrame, response_stream: DataFrame,
                                    root: str) -> DataFrame:
-    """Keep a copy of ``target`` upserted with the valid runs of a response stream."""
-    bronze_path = f"{root}/bronze_weather_daily"
-    # A restarted stream goes on with the table that its finished batches have changed.
-    start = target.select(*WEATHER_COLUMNS, F.lit(None).cast("timestamp").alias("_run_at"),
-                          F.lit(None).cast("long").alias("_run_id"))
-    run_once(spark, f"{root}/_started_responses", lambda: init_bronze(start, bronze_path))
-    writer = response_batch_writer(spark, bronze_path, f"{root}/weather_rejected_runs")
+    """Keep a copy of ``target`` upserted with the valid runs of a response stream.
+
+    The copy is laid out as ``target`` is.  Months go to the bronze folder when a run first touches them.
+    """
+    bronze_path, copy = f"{root}/bronze_weather_daily", f"{root}/weather_at_start"
+
+    def start() -> None:
+        target.select(*WEATHER_COLUMNS).write.mode("overwrite").parquet(copy)
+        init_bronze(spark.createDataFrame([], ORDERED_WEATHER), bronze_path)
+
+    # A restarted stream goes on with the tables that its finished batches have left.
+    run_once(spark, f"{root}/_copied_weather", start)
+    base = scan_path(spark, copy, "weather_rows")
+    unordered = [F.lit(None).cast(f.dataType).alias(f.name) for f in ORDERED_WEATHER.fields[len(WEATHER_COLUMNS):]]
+    writer = response_batch_writer(spark, bronze_path, f"{root}/weather_rejected_runs", base.select("*", *unordered))
     run_to_end(response_stream, writer, f"{root}/_checkpoints/responses")
-    return read_bronze(spark, bronze_path, "weather_rows")
+    return read_bronze(spark, bronze_path, "weather_rows", base)
 
 
 def stream_weather_responses(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:

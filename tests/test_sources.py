@@ -5,10 +5,12 @@ import zipfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from terrapipe.operators.upsert import merge_rows
 from terrapipe.schemas import WEATHER_ROWS
 from terrapipe.sources import workbooks
+from terrapipe.sources.bronze import in_months
 from terrapipe.sources.fetch import UrllibTransport, fetch_failures, fetch_urls
 from terrapipe.sources.workbooks import decode_workbook, read_workbook_folder, read_workbooks
 
@@ -156,6 +158,15 @@ def test_upsert_deals_rows_once(spark):
     assert merged.where("v = 60").count() == merged.count() == 60
 
 
+def test_months_in_a_row_are_read_as_one_range(spark):
+    months = [f"{year}-{month:02d}" for year in (2022, 2023) for month in range(1, 13)] + ["2024-06", None]
+    days = {"2021-12-31": False, "2022-01-01": True, "2023-12-31": True, "2024-01-01": False, "2024-06-30": True, None: True}
+    rows = spark.createDataFrame([(day,) for day in days], "day string").select(F.col("day").cast("date").alias("date"))
+    found = rows.select("date", in_months("date", months).alias("found"))
+    assert {str(r.date) if r.date else None: r.found for r in found.collect()} == days
+    assert found._jdf.queryExecution().analyzed().toString().count("<=") == 2
+
+
 def test_folder_of_workbooks(spark, scratch):
     os.makedirs(f"{scratch}/later")
     for name in ("a.xlsx", "later/b.xlsx", "notes.txt"):

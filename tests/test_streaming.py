@@ -1,11 +1,12 @@
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from terrapipe.operators.upsert import merge_rows
 from terrapipe.plans import marts, prices, weather
-from terrapipe.schemas import TABLES
+from terrapipe.schemas import TABLES, WEATHER_RESPONSES, WEATHER_ROWS
 from terrapipe.sources.tables import scan_table
 from terrapipe.streaming import jobs
 
@@ -58,6 +59,23 @@ def test_response_stream_matches_batch_with_runs_out_of_order(spark, sf001, scra
     assert spark_rows(got) == spark_rows(weather.ingest_weather(spark, sf001))
 
 
+def test_response_stream_writes_only_the_months_of_its_runs(spark, scratch):
+    march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    rows = [(day, "a", 1.0, 2.0, 10.0, 0.0, 0.0, "s", dt.datetime(2024, 4, 2)) for day in (march, april)]
+    # The earlier run arrives last and changes nothing.  A restart keeps the table as it was at the start.
+    for run, temp, given in ((2, 12.0, rows), (1, 11.0, [])):
+        # A made-up answer of the weather service.
+        body = json.dumps({"daily": {"time": ["2024-04-01"], "temperature_2m_max": [temp], "temperature_2m_min": [0.0],
+                                     "precipitation_sum": [0.0]}})
+        response = (run, run, "a", 1.0, 2.0, april, april, dt.datetime(2024, 5, run), 200, body)
+        spark.createDataFrame([response], WEATHER_RESPONSES).coalesce(1).write.parquet(f"{scratch}/landing/{run}")
+        stream = jobs.folder_stream(spark, f"{scratch}/landing/*", "weather_responses")
+        target = spark.createDataFrame(given, WEATHER_ROWS)
+        got = jobs.maintain_bronze_from_responses(spark, target, stream, f"{scratch}/run")
+        assert {(r.date, r.temp_max) for r in got.collect()} == {(march, 10.0), (april, 12.0)}
+    assert [f for f in os.listdir(f"{scratch}/run/bronze_weather_daily") if "=" in f] == ["month=2024-04"]
+
+
 def page_by_page(spark, folder):
     """Brute force: one load run per page, strictly in fetch order, each on the state the last wrote."""
     pages = scan_table(spark, folder, "listing_pages")
