@@ -1,4 +1,4 @@
-from terrapipe.session import SCAN_SHARE, apply_session_defaults
+from terrapipe.session import SCAN_SHARE, SHUFFLE_SHARES, apply_session_defaults
 
 
 def test_scan_tasks_stay_small(spark):
@@ -10,3 +10,18 @@ def test_scan_tasks_stay_small(spark):
             assert spark.conf.get(share) == kept
     finally:
         spark.conf.set(share, before)
+
+
+def test_shuffles_are_cut_into_many_shares(spark):
+    shares, parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"
+    before = {key: spark.conf.get(key, None) for key in (shares, parts)}
+    try:
+        for given, kept in ((12, SHUFFLE_SHARES), (300, 300)):
+            spark.conf.unset(shares)
+            spark.conf.set(parts, str(given))
+            apply_session_defaults(spark)
+            plan = spark.range(9).selectExpr("id % 2 AS k").distinct()._jdf.queryExecution().executedPlan().toString()
+            assert f", {kept})" in plan
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
