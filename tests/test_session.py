@@ -12,6 +12,18 @@ def test_scan_tasks_stay_small(spark):
         spark.conf.set(share, before)
 
 
+def test_shuffle_shares_are_joined_up_to_the_size_of_a_scan_share(spark):
+    share = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(share)
+    try:
+        for given, kept in (("64m", str(SCAN_SHARE)), ("1m", "1m")):
+            spark.conf.set(share, given)
+            apply_session_defaults(spark)
+            assert spark.conf.get(share) == kept
+    finally:
+        spark.conf.set(share, before)
+
+
 def test_shuffles_are_cut_into_many_shares(spark):
     shares, parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"
     before = {key: spark.conf.get(key, None) for key in (shares, parts)}
